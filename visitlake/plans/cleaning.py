@@ -10,6 +10,8 @@ one projection, so each runs as a single map-only stage over the export.
 
 from __future__ import annotations
 
+from visitlake.session import job
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -315,45 +317,56 @@ def _read(spark, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
 
+@job
 def clean_caregivers_job(spark, folder: str) -> DataFrame:
     return clean_caregivers(*_read(spark, folder, "caregivers_csv"))
 
 
+@job
 def clean_carelogs_job(spark, folder: str) -> DataFrame:
     return clean_carelogs(*_read(spark, folder, "carelogs_csv"))
 
 
+@job
 def reject_invalid_rows_job(spark, folder: str) -> DataFrame:
     return reject_invalid_rows(*_read(spark, folder, "caregivers_csv", "carelogs_csv"))
 
 
+@job
 def csv_skip_blank_rows_job(spark, folder: str) -> DataFrame:
     return csv_skip_blank_rows(*_read(spark, folder, "caregivers_csv", "carelogs_csv"))
 
 
+@job
 def csv_malformed_rows_job(spark, folder: str) -> DataFrame:
     return csv_malformed_rows(*_read(spark, folder, "caregivers_csv", "carelogs_csv"))
 
 
+@job
 def check_not_null_job(spark, folder: str) -> DataFrame:
     return check_not_null(*_read(spark, folder, "caregivers_csv", "carelogs_csv"))
 
 
+@job
 def check_domains_job(spark, folder: str) -> DataFrame:
     return check_domains(*_read(spark, folder, "caregivers_csv", "carelogs_csv"))
 
 
+@job
 def dedup_first_wins_job(spark, folder: str) -> DataFrame:
     return dedup_first_wins(*_read(spark, folder, "carelogs_csv"))
 
 
+@job
 def insert_if_absent_job(spark, folder: str) -> DataFrame:
     return insert_if_absent(*_read(spark, folder, "carelogs_csv", "carelogs"))
 
 
+@job
 def check_unique_job(spark, folder: str) -> DataFrame:
     return check_unique(*_read(spark, folder, "caregivers_csv", "caregivers"))
 
 
+@job
 def check_foreign_key_job(spark, folder: str) -> DataFrame:
     return check_foreign_key(*_read(spark, folder, "carelogs_csv", "caregivers_csv", "caregivers", "carelogs"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,9 +21,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        master = sc.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        # A single-machine session: its own disk is the shared storage.
+        root = tempfile.mkdtemp(prefix="visitlake-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -35,3 +42,20 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Reports and parsers work on UTC wall-clock time."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def prepare(spark: SparkSession) -> None:
+    """UTC wall-clock time and a known checkpoint folder for a job."""
+    use_utc(spark)
+    checkpoint_root(spark)
+
+
+def job(fn):
+    """Mark a function of (spark, folder) as a job and prepare the session for it."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, folder: str, *args, **kwargs):
+        prepare(spark)
+        return fn(spark, folder, *args, **kwargs)
+
+    return run
