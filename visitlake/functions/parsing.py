@@ -59,43 +59,61 @@ def parse_int(c: Column, zero_means_missing: bool = False) -> tuple[Column, Colu
     return F.when(~absent, value), invalid
 
 
-def parse_instant(c: Column) -> tuple[Column, Column]:
-    """(utc_wall_clock, invalid) of a date or timestamp text.
+def instant_parts(c: Column) -> dict[str, Column]:
+    """First stage of instant parsing: shape check, text without offset, offset minutes.
 
-    NULL, whitespace-only text and exactly 'None' give NULL and are valid.
-    Valid text is converted to UTC wall-clock time truncated to milliseconds;
-    text without an offset is taken as UTC. Impossible dates and any other
-    shape are invalid.
+    Kept as separate columns of their own projection so the second stage
+    reads each part instead of repeating its expression.
     """
     missing = is_blank_text(c) | (c == "None")
-
-    def group(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_PATTERN, i)
-
-    hour = F.when(group(4) != "", group(4)).otherwise(F.lit("0")).cast("int")
-    minute = F.when(group(5) != "", group(5)).otherwise(F.lit("0")).cast("int")
-    second = F.when(group(6) != "", group(6)).otherwise(F.lit("00"))
-    millis = F.rpad(F.substring(group(7), 1, 3), 3, "0")
-    secs = F.concat(second, F.lit("."), millis).cast("decimal(8,3)")
+    n = F.length(c)
+    has_offset = (n > 16) & F.substring(c, -6, 1).isin("+", "-")
+    has_zulu = F.substring(c, -1, 1) == "Z"
+    core = F.when(has_offset, c.substr(F.lit(1), n - 6)).when(has_zulu, c.substr(F.lit(1), n - 1)).otherwise(c)
+    off_sign = F.when(F.substring(c, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_minutes = F.when(
+        has_offset,
+        off_sign * (F.substring(c, -5, 2).try_cast("int") * 60 + F.substring(c, -2, 2).try_cast("int")),
+    ).otherwise(F.lit(0))
+    return {
+        "missing": missing,
+        "ok": ~missing & c.rlike(TIMESTAMP_PATTERN),
+        "core": core,
+        "offset": off_minutes,
+    }
+
+
+def instant_from_parts(ok: Column, core: Column, offset: Column) -> Column:
+    """Second stage: UTC wall clock from the parts; NULL unless ``ok`` and a real date."""
+    m = F.length(core)
+    hour = F.when(m >= 16, core.substr(12, 2)).otherwise(F.lit("0")).try_cast("int")
+    minute = F.when(m >= 16, core.substr(15, 2)).otherwise(F.lit("0")).try_cast("int")
+    second = F.when(m >= 19, core.substr(18, 2)).otherwise(F.lit("00"))
+    millis = F.rpad(F.when(m >= 21, core.substr(21, 3)).otherwise(F.lit("")), 3, "0")
+    secs = F.concat(second, F.lit("."), millis).try_cast("decimal(8,3)")
     local = F.try_make_timestamp_ntz(
-        years=group(1).cast("int"),
-        months=group(2).cast("int"),
-        days=group(3).cast("int"),
+        years=core.substr(1, 4).try_cast("int"),
+        months=core.substr(6, 2).try_cast("int"),
+        days=core.substr(9, 2).try_cast("int"),
         hours=hour,
         mins=minute,
         secs=secs,
     )
-    offset = group(8)
-    off_sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_minutes = F.when(
-        (offset != "") & (offset != "Z"),
-        off_sign
-        * (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int")),
-    ).otherwise(F.lit(0))
-    utc = local - F.make_dt_interval(mins=off_minutes)
-    shaped = c.rlike(TIMESTAMP_PATTERN)
-    parsed = F.when(~missing & shaped, utc)
-    invalid = F.when(missing, F.lit(False)).otherwise(parsed.isNull())
+    return F.when(ok, local - F.make_dt_interval(mins=offset))
+
+
+def parse_instant(c: Column) -> tuple[Column, Column]:
+    """(utc_wall_clock, invalid) of a date or timestamp text, as one expression.
+
+    NULL, whitespace-only text and exactly 'None' give NULL and are valid.
+    Valid text is converted to UTC wall-clock time truncated to milliseconds;
+    text without an offset is taken as UTC. Impossible dates and any other
+    shape are invalid. Whole tables are typed with the staged form in
+    ``visitlake.plans.cleaning.typed_export``.
+    """
+    parts = instant_parts(c)
+    parsed = instant_from_parts(parts["ok"], parts["core"], parts["offset"])
+    invalid = F.when(parts["missing"], F.lit(False)).otherwise(parsed.isNull())
     return parsed, invalid
 
 

@@ -10,6 +10,8 @@ one projection, so each runs as a single map-only stage over the export.
 
 from __future__ import annotations
 
+import uuid
+
 from visitlake.session import job
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +36,17 @@ def is_blank_record(spec: TableSpec) -> Column:
     return F.concat_ws("", *[F.col(c) for c in spec.header]).rlike(P.BLANK_PATTERN)
 
 
+def _stage(df: DataFrame, name: str) -> DataFrame:
+    """End a parse stage with a row-count observation.
+
+    The observation is a plan boundary: the optimizer neither merges the
+    projections on both sides nor pushes later filters into this stage, so
+    each part of a parse is evaluated once per row and every generated
+    method stays within the limits of whole-stage code generation.
+    """
+    return df.observe(f"{name}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
+
+
 def typed_export(raw: DataFrame, spec: TableSpec, lenient: bool = False) -> DataFrame:
     """Typed columns of an export plus flags, raw text and export position.
 
@@ -41,7 +54,26 @@ def typed_export(raw: DataFrame, spec: TableSpec, lenient: bool = False) -> Data
     integer column, ``_raw_<col>`` per export column, ``bad_integer``,
     ``_invalid_field`` / ``_invalid_value`` (first invalid date in header
     order, strict rules) and the export metadata columns.
+
+    Dates and timestamps are parsed in stages (parts, then value, then flag),
+    each its own projection, so every sub-result is computed once per row and
+    each generated method stays small enough for whole-stage code generation.
     """
+    dates = spec.columns_with("date", "timestamp")
+    ints = spec.columns_with("int", "zero_id")
+    raws = [F.col(c).alias(_raw(c)) for c in spec.header]
+    meta = [F.col(m) for m in EXPORT_META]
+    stage1 = [F.col(c) for c in spec.header]
+    for c in dates:
+        parts = P.instant_parts(F.col(c))
+        stage1 += [parts[k].alias(f"_{k}_{c}") for k in ("missing", "ok", "core", "offset")]
+    parts_df = _stage(raw.select(*stage1, *meta, is_blank_record(spec).alias("_blank")), f"{spec.name}_parts")
+    stage2 = [F.col(c) for c in spec.header] + [F.col(f"_missing_{c}") for c in dates]
+    for c in dates:
+        stage2.append(
+            P.instant_from_parts(F.col(f"_ok_{c}"), F.col(f"_core_{c}"), F.col(f"_offset_{c}")).alias(f"_ts_{c}")
+        )
+    parsed_df = _stage(parts_df.select(*stage2, *meta, "_blank"), f"{spec.name}_parsed")
     typed, flags = [], []
     for name, dtype, rule in spec.columns:
         c = F.col(name)
@@ -53,11 +85,10 @@ def typed_export(raw: DataFrame, spec: TableSpec, lenient: bool = False) -> Data
             v = P.sentinel_to_null(c)
         elif rule == "bool":
             v = P.parse_bool(c, lenient=lenient)
-        elif rule == "date":
-            v, bad = P.parse_date(c)
-            flags.append(bad.alias(_flag(name)))
-        elif rule == "timestamp":
-            v, bad = P.parse_instant(c)
+        elif rule in ("date", "timestamp"):
+            ts = F.col(f"_ts_{name}")
+            v = F.to_date(ts) if rule == "date" else ts
+            bad = F.when(F.col(f"_missing_{name}"), F.lit(False)).otherwise(ts.isNull())
             flags.append(bad.alias(_flag(name)))
         elif rule in ("int", "zero_id"):
             v, bad = P.parse_int(c, zero_means_missing=rule == "zero_id")
@@ -65,16 +96,7 @@ def typed_export(raw: DataFrame, spec: TableSpec, lenient: bool = False) -> Data
         else:
             raise ValueError(f"unknown rule {rule}")
         typed.append(v.cast(dtype).alias(name))
-    raws = [F.col(c).alias(_raw(c)) for c in spec.header]
-    out = raw.select(
-        *typed,
-        *flags,
-        *raws,
-        *[F.col(m) for m in EXPORT_META],
-        is_blank_record(spec).alias("_blank"),
-    )
-    ints = spec.columns_with("int", "zero_id")
-    dates = spec.columns_with("date", "timestamp")
+    out = parsed_df.select(*typed, *flags, *raws, *meta, "_blank")
     bad_integer = F.lit(False)
     for c in ints:
         bad_integer = bad_integer | F.col(_flag(c))
@@ -82,8 +104,9 @@ def typed_export(raw: DataFrame, spec: TableSpec, lenient: bool = False) -> Data
     first_value = F.coalesce(
         *[F.when(F.col(_flag(c)), F.col(_raw(c))) for c in dates], F.lit(None).cast("string")
     )
-    return out.withColumns(
-        {"bad_integer": bad_integer, "_invalid_field": first_bad, "_invalid_value": first_value}
+    return _stage(
+        out.withColumns({"bad_integer": bad_integer, "_invalid_field": first_bad, "_invalid_value": first_value}),
+        f"{spec.name}_typed",
     )
 
 
