@@ -263,7 +263,7 @@ def documentation_normalize(carelogs: DataFrame) -> DataFrame:
     """Notes as plain text: markup tags dropped, '&amp;' decoded, whitespace collapsed."""
     t = F.regexp_replace(F.col("documentation"), r"<[\p{L}/][^>]*>", " ")
     t = F.regexp_replace(t, "&amp;", "&")
-    t = F.regexp_replace(t, r"[\s ]+", " ")
+    t = F.regexp_replace(t, r"[\s\u00A0]+", " ")
     t = F.regexp_replace(t, r"^ +| +$", "")
     return carelogs.where(F.col("documentation").isNotNull()).select(
         "carelog_id", t.alias("clean_text"), F.length(t).alias("clean_length")
