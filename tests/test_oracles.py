@@ -9,6 +9,9 @@ from helpers import assert_same_rows
 from visitlake.plans import (
     analytics,
     analytics_sql,
+    cleaning,
+    cleaning_sql,
+    maintenance,
     identity,
     identity_sql,
     reports,
@@ -51,6 +54,22 @@ CASES = [
     (timelines.overlapping_clocked_visits_job, timelines_sql.OVERLAPPING_CLOCKED_VISITS_SQL),
     (identity.caregiver_identity_clusters_job, identity_sql.IDENTITY_CLUSTERS_SQL),
     (identity.split_chain_roots_job, identity_sql.SPLIT_CHAIN_ROOTS_SQL),
+    (cleaning.clean_caregivers_job, cleaning_sql.CLEAN_CAREGIVERS_SQL),
+    (cleaning.clean_carelogs_job, cleaning_sql.CLEAN_CARELOGS_SQL),
+    (cleaning.csv_malformed_rows_job, cleaning_sql.CSV_MALFORMED_ROWS_SQL),
+    (cleaning.csv_skip_blank_rows_job, cleaning_sql.CSV_SKIP_BLANK_ROWS_SQL),
+    (cleaning.reject_invalid_rows_job, cleaning_sql.REJECT_INVALID_ROWS_SQL),
+    (cleaning.check_not_null_job, cleaning_sql.CHECK_NOT_NULL_SQL),
+    (cleaning.check_domains_job, cleaning_sql.CHECK_DOMAINS_SQL),
+    (cleaning.dedup_first_wins_job, cleaning_sql.DEDUP_FIRST_WINS_SQL),
+    (cleaning.insert_if_absent_job, cleaning_sql.INSERT_IF_ABSENT_SQL),
+    (cleaning.check_unique_job, cleaning_sql.CHECK_UNIQUE_SQL),
+    (cleaning.check_foreign_key_job, cleaning_sql.CHECK_FOREIGN_KEY_SQL),
+    (analytics.caregiver_changes_job, cleaning_sql.CAREGIVER_CHANGES_SQL),
+    (analytics.documentation_normalize_job, cleaning_sql.DOCUMENTATION_NORMALIZE_SQL),
+    (analytics.documentation_repeated_words_job, cleaning_sql.DOCUMENTATION_REPEATED_WORDS_SQL),
+    (maintenance.caregiver_upsert_latest_job, cleaning_sql.CAREGIVER_UPSERT_LATEST_SQL),
+    (maintenance.carelog_upsert_latest_job, cleaning_sql.CARELOG_UPSERT_LATEST_SQL),
 ]
 
 
