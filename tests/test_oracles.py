@@ -12,6 +12,7 @@ from visitlake.plans import (
     cleaning,
     cleaning_sql,
     maintenance,
+    maintenance_sql,
     identity,
     identity_sql,
     reports,
@@ -70,6 +71,12 @@ CASES = [
     (analytics.documentation_repeated_words_job, cleaning_sql.DOCUMENTATION_REPEATED_WORDS_SQL),
     (maintenance.caregiver_upsert_latest_job, cleaning_sql.CAREGIVER_UPSERT_LATEST_SQL),
     (maintenance.carelog_upsert_latest_job, cleaning_sql.CARELOG_UPSERT_LATEST_SQL),
+    (maintenance.load_caregivers_job, maintenance_sql.LOAD_CAREGIVERS_SQL),
+    (maintenance.load_carelogs_job, maintenance_sql.LOAD_CARELOGS_SQL),
+    (maintenance.load_partitioned_by_agency_job, maintenance_sql.LOAD_PARTITIONED_BY_AGENCY_SQL),
+    (maintenance.caregiver_status_history_job, maintenance_sql.CAREGIVER_STATUS_HISTORY_SQL),
+    (maintenance.export_file_audit_job, maintenance_sql.EXPORT_FILE_AUDIT_SQL),
+    (maintenance.reports_run_job, maintenance_sql.REPORTS_RUN_SQL),
 ]
 
 
