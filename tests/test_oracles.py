@@ -111,3 +111,12 @@ def test_building_blocks_match_sql(spark, sf001, name):
     got = getattr(module, f"{name}_job")(spark, sf001).collect()
     want = duck(sf001).execute(getattr(constructs_sql, f"{name.upper()}_SQL")).fetchall()
     assert_same_rows(got, want, name)
+
+
+@pytest.mark.parametrize("name", ["etl_run_lenient", "etl_row_counts", "reject_summary"])
+def test_lenient_etl_matches_sql(spark, sf001, name):
+    from visitlake.plans import etl, etl_sql
+
+    got = getattr(etl, f"{name}_job")(spark, sf001).collect()
+    want = duck(sf001).execute(getattr(etl_sql, f"{name.upper()}_SQL")).fetchall()
+    assert_same_rows(got, want, name)
