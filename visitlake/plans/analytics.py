@@ -398,16 +398,31 @@ def franchisor_rollup(caregivers: DataFrame, carelogs: DataFrame) -> DataFrame:
 
 
 def caregiver_scorecard(caregivers: DataFrame, carelogs: DataFrame, weekly_hours: int = 40) -> DataFrame:
-    """One row per caregiver with visits combining the per-caregiver report figures."""
+    """One row per caregiver with visits combining the per-caregiver report figures.
+
+    Every figure is additive over caregiver-weeks, so visits are aggregated
+    once per (caregiver, week) and the weekly rows are rolled up per
+    caregiver: one scan of the visits feeds all five report measures.
+    """
     limit = weekly_hours * HOUR
+    weekly = carelogs.groupBy("caregiver_id", M.week_start().alias("week_start")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(M.is_clocked()).alias("completed"),
+        F.count_if(M.is_missed()).alias("missed"),
+        F.count_if(M.is_late()).alias("late"),
+        F.count_if(M.is_cancelled()).alias("cancelled"),
+        F.count_if(M.is_valid()).alias("valid"),
+        F.sum(F.when(M.is_valid(), M.actual_us())).alias("valid_us"),
+        F.sum(M.worked_us()).alias("week_us"),
+        F.count_if(N.is_documented()).alias("documented"),
+        F.sum(N.note_length().cast("long")).alias("length_sum"),
+    )
     over = F.col("week_us") > F.lit(limit)
-    weekly = (
-        caregiver_week_hours(carelogs)
-        .groupBy("caregiver_id")
-        .agg(
-            F.count_if(over).alias("weeks_with_overtime"),
-            F.coalesce(F.sum(F.when(over, F.col("week_us") - F.lit(limit))), F.lit(0)).alias("over_us"),
-        )
+    additive = ["visits", "completed", "missed", "late", "cancelled", "valid", "valid_us", "documented", "length_sum"]
+    per_cg = weekly.groupBy("caregiver_id").agg(
+        *[F.sum(c).alias(c) for c in additive],
+        F.count_if(over).alias("weeks_with_overtime"),
+        F.coalesce(F.sum(F.when(over, F.col("week_us") - F.lit(limit))), F.lit(0)).alias("over_us"),
     )
     consistent = F.col("documented") * 100 >= F.col("visits") * 80
     detailed = F.col("length_sum") >= F.col("visits") * 100
@@ -420,8 +435,7 @@ def caregiver_scorecard(caregivers: DataFrame, carelogs: DataFrame, weekly_hours
     issues = F.col("missed") + F.col("late") + F.col("cancelled")
     return (
         caregivers.select("caregiver_id", "agency_id")
-        .join(_per_caregiver(carelogs), "caregiver_id")
-        .join(weekly, "caregiver_id")
+        .join(per_cg, "caregiver_id")
         .select(
             "caregiver_id",
             "agency_id",
