@@ -53,6 +53,7 @@ CASES = [
     (timelines.on_time_streaks_job, timelines_sql.ON_TIME_STREAKS_SQL),
     (timelines.schedule_conflicts_job, timelines_sql.SCHEDULE_CONFLICTS_SQL),
     (timelines.overlapping_clocked_visits_job, timelines_sql.OVERLAPPING_CLOCKED_VISITS_SQL),
+    (timelines.caregiver_travel_gaps_job, timelines_sql.CAREGIVER_TRAVEL_GAPS_SQL),
     (identity.caregiver_identity_clusters_job, identity_sql.IDENTITY_CLUSTERS_SQL),
     (identity.split_chain_roots_job, identity_sql.SPLIT_CHAIN_ROOTS_SQL),
     (cleaning.clean_caregivers_job, cleaning_sql.CLEAN_CAREGIVERS_SQL),

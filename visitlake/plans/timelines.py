@@ -222,3 +222,34 @@ def schedule_conflicts_job(spark, folder: str) -> DataFrame:
 @job
 def overlapping_clocked_visits_job(spark, folder: str) -> DataFrame:
     return overlapping_clocked_visits(read_table(spark, folder, "carelogs"))
+
+
+def caregiver_travel_gaps(carelogs: DataFrame, tight_minutes: int = 15) -> DataFrame:
+    """Time between one valid visit's clock-out and the caregiver's next clock-in.
+
+    Consecutive valid visits (ordered by clock-in, then carelog_id) form a
+    transition; a negative gap means the next visit began before this one
+    ended. Per caregiver: transitions, overlapping ones, tight ones (gap from
+    0 up to ``tight_minutes``), and the mean and approximate median gap in
+    minutes. The next visit is found per day bucket, so a caregiver with a
+    huge share of visits is still spread over many tasks.
+    """
+    valid = carelogs.where(M.is_valid()).select("caregiver_id", "carelog_id", M.CLOCK_IN, M.CLOCK_OUT)
+    order = [F.col(M.CLOCK_IN), F.col("carelog_id")]
+    nxt = following(valid, ["caregiver_id"], order, F.to_date(M.CLOCK_IN), F.col(M.CLOCK_IN), "next_in")
+    gaps = nxt.where(F.col("next_in").isNotNull()).select(
+        "caregiver_id", M.elapsed_us(F.col(M.CLOCK_OUT), F.col("next_in")).alias("gap_us")
+    )
+    tight = F.lit(tight_minutes * M.US_PER_MINUTE)
+    return gaps.groupBy("caregiver_id").agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_if(F.col("gap_us") < 0).alias("overlapping"),
+        F.count_if((F.col("gap_us") >= 0) & (F.col("gap_us") < tight)).alias("tight"),
+        M.round_ratio(F.sum("gap_us"), F.count(F.lit(1)) * F.lit(M.US_PER_MINUTE)).alias("mean_gap_minutes"),
+        M.us_to_minutes(F.percentile_approx("gap_us", 0.5, 10000)).alias("median_gap_minutes"),
+    )
+
+
+@job
+def caregiver_travel_gaps_job(spark, folder: str) -> DataFrame:
+    return caregiver_travel_gaps(read_table(spark, folder, "carelogs"))

@@ -78,3 +78,21 @@ SELECT a.caregiver_id, a.carelog_id AS first_carelog_id, b.carelog_id AS second_
 FROM v a JOIN v b ON a.caregiver_id = b.caregiver_id AND a.carelog_id < b.carelog_id
   AND a.s < b.e AND b.s < a.e
 """
+
+# The median here is the exact lower median; the Spark job's bounded-memory
+# sketch returns that same value while a caregiver has fewer gaps than its
+# accuracy parameter.
+CAREGIVER_TRAVEL_GAPS_SQL = f"""
+WITH v AS (
+  SELECT caregiver_id, carelog_id, clock_in_actual_datetime AS s, clock_out_actual_datetime AS e FROM carelogs
+  WHERE {VALID}),
+g AS (
+  SELECT caregiver_id, epoch_us(lead(s) OVER (PARTITION BY caregiver_id ORDER BY s, carelog_id)) - epoch_us(e) AS gap
+  FROM v)
+SELECT caregiver_id, count(*)::BIGINT AS transitions, count(*) FILTER (WHERE gap < 0)::BIGINT AS overlapping,
+       count(*) FILTER (WHERE gap >= 0 AND gap < 15 * 60000000::BIGINT)::BIGINT AS tight,
+       (sign(sum(gap)) * ((200 * abs(sum(gap))::HUGEINT + count(*) * 60000000::HUGEINT)
+         // (2 * count(*) * 60000000::HUGEINT)) / 100)::DOUBLE AS mean_gap_minutes,
+       quantile_disc(gap, 0.5)::DOUBLE / 60000000 AS median_gap_minutes
+FROM g WHERE gap IS NOT NULL GROUP BY caregiver_id
+"""
