@@ -47,6 +47,19 @@ def _stage(df: DataFrame, name: str) -> DataFrame:
     return df.observe(f"{name}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's parallelism when it has fewer partitions.
+
+    Text parsing is CPU-bound; an export stored as a few large row groups
+    would otherwise be parsed by a few tasks. Inputs that already split into
+    enough partitions are left as they are, so large inputs pay no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def typed_export(raw: DataFrame, spec: TableSpec, lenient: bool = False) -> DataFrame:
     """Typed columns of an export plus flags, raw text and export position.
 
@@ -67,7 +80,7 @@ def typed_export(raw: DataFrame, spec: TableSpec, lenient: bool = False) -> Data
     for c in dates:
         parts = P.instant_parts(F.col(c))
         stage1 += [parts[k].alias(f"_{k}_{c}") for k in ("missing", "ok", "core", "offset")]
-    parts_df = _stage(raw.select(*stage1, *meta, is_blank_record(spec).alias("_blank")), f"{spec.name}_parts")
+    parts_df = _stage(spread(raw).select(*stage1, *meta, is_blank_record(spec).alias("_blank")), f"{spec.name}_parts")
     stage2 = [F.col(c) for c in spec.header] + [F.col(f"_missing_{c}") for c in dates]
     for c in dates:
         stage2.append(
