@@ -1,7 +1,7 @@
 """Appending loaded tables to a relational database over JDBC.
 
-The typed caregivers and visits can be copied to a relational database as
-the original job did, 1,000 rows per batched statement. Spark writes each
+The typed caregivers and visits can be copied to a relational database,
+1,000 rows per batched statement by default. Spark writes each
 partition over its own connection and commits per partition, so the append
 is not atomic across the table: load into a staging table and switch it in
 inside the database when readers must never see a partial append.
