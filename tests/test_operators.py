@@ -105,3 +105,22 @@ def test_report_orders(spark, sf001):
     assert days == sorted(days) and days[0][0] == "Friday"
     rel = [(r["total_reliability_issues"], r["reliability_issue_rate_percent"]) for r in reports.reliability(cg, cl).collect()]
     assert rel == sorted(rel, reverse=True)
+
+
+def test_agency_overtime_and_scorecard_scan_visits_once(spark, sf001):
+    from visitlake.plans import analytics
+    from visitlake.sources.tables import read_table
+
+    cg, cl = read_table(spark, sf001, "caregivers"), read_table(spark, sf001, "carelogs")
+    plan = reports.agency_overtime(cg, cl)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("carelogs.parquet") == 0  # totals come from the checkpointed rollup
+    plan = analytics.caregiver_scorecard(cg, cl)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("carelogs.parquet") == 1
+
+
+def test_dedup_partial_aggregation_before_shuffle(spark, sf001):
+    from visitlake.plans import cleaning
+    from visitlake.sources.tables import read_table
+
+    plan = cleaning.dedup_first_wins(read_table(spark, sf001, "carelogs_csv"))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in plan and "Window" not in plan
