@@ -46,14 +46,17 @@ def _stage(df: DataFrame, name: str) -> DataFrame:
     return df.observe(f"{name}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's parallelism when it has fewer partitions.
+def spread(df: DataFrame, bytes_per_task: int = 1 << 20) -> DataFrame:
+    """Spread a scan over more tasks when it has too few for its size.
 
     Text parsing is CPU-bound; an export stored as a few large row groups
-    would otherwise be parsed by a few tasks. Inputs that already split into
-    enough partitions are left as they are, so large inputs pay no shuffle.
+    would otherwise be parsed by a few tasks. The target is about
+    ``bytes_per_task`` of input (by the optimizer's size estimate) per task,
+    at most the session's parallelism. Inputs that already split into that
+    many partitions are left as they are, so large inputs pay no shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(df.sparkSession.sparkContext.defaultParallelism, max(1, -(-size // bytes_per_task)))
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
