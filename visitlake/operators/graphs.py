@@ -11,37 +11,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlake.session import stored
 
-def connected_components(links: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 100) -> DataFrame:
-    """Connected components of the bipartite graph node -- key; label = smallest node id.
 
-    ``links`` holds one row per (node, key) link. Returns (node, label) for
-    every node with a link. Labels propagate node -> key -> node by two
-    grouped minimums per round until no label changes; the number of rounds
-    follows the graph's diameter, not its size. A key shared by very many
-    nodes is reduced by partial aggregation before its shuffle.
+def star_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph; label = smallest node.
+
+    ``edges`` holds two columns, the ends of each edge; loops, repeats and
+    NULL ends are ignored. Returns (node, label) for every node of an edge to
+    another node. Each round hangs the neighbours of every node onto its
+    smallest neighbour, first the larger ones, then the smaller ones, which
+    halves path lengths; the loop ends when a round changes nothing, so the
+    number of rounds grows with the logarithm of the longest path.
     """
-    edges = links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
-    labels = edges.select("n").distinct().select("n", F.col("n").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = edges.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("offer"))
-        updated = (
-            labels.join(offered, "n", "left")
-            .select(
-                "n",
-                F.col("label").alias("old"),
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-            )
-            .checkpoint()
+    a, b = edges.columns
+    links = stored(
+        edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct(), "links"
+    )
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        nearest = both.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", F.least("hi", "m").alias("m"))
+        links = both.join(nearest, "hi").where("lo > hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo")).distinct()
+        smallest = links.groupBy("hi").agg(F.min("lo").alias("m"))
+        links = stored(
+            links.join(smallest, "hi")
+            .select(F.explode(F.array("hi", "lo")).alias("hi"), F.col("m").alias("lo"))
+            .where("hi != lo")
+            .distinct(),
+            "links",
         )
-        changed = updated.where(F.col("label") != F.col("old")).count()
-        labels = updated.select("n", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), "label")
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("hi").alias("node"), F.col("lo").alias("label")).unionByName(
+                links.select(F.col("lo").alias("node"), F.col("lo").alias("label")).distinct()
+            )
+        before = state
+
+
+def connected_components(links: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """Connected components of the bipartite graph node -- key; label = smallest node.
+
+    ``links`` holds one row per (node, key) link. Returns (node, label) for
+    every node with a link. The nodes of a key are tied to its smallest node,
+    so a key shared by very many nodes costs one edge for each of them.
+    """
+    pairs = links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    hubs = pairs.groupBy("k").agg(F.min("n").alias("hub"))
+    found = star_components(pairs.join(hubs, "k").select("n", "hub"))
+    return (
+        pairs.select("n")
+        .distinct()
+        .join(found, F.col("n") == F.col("node"), "left")
+        .select(F.col("n").alias(node), F.coalesce("label", "n").alias("label"))
+    )
 
 
 def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 10_000) -> DataFrame:

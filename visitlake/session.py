@@ -6,7 +6,7 @@ import functools
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -16,10 +16,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     library live below it, so every executor can read what another wrote and a
     lost executor never takes a stage's input with it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         master = sc.master or ""
         if not master.startswith("local"):
@@ -28,7 +26,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         # A single-machine session: its own disk is the shared storage.
         root = tempfile.mkdtemp(prefix="visitlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -39,6 +36,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/visitlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result below the checkpoint root and read it back.
+
+    Cuts the lineage at the cost of one write: later branches read the files
+    instead of computing ``df`` again, and lost executors take nothing along.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Reports and parsers work on UTC wall-clock time."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
