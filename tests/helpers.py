@@ -1,6 +1,9 @@
 """Comparison helpers shared by the tests."""
 
 import math
+import os
+
+import duckdb
 
 
 def norm(v):
@@ -24,3 +27,11 @@ def assert_same_rows(got, want, label=""):
         raise AssertionError(
             f"{label}: {len(a)} vs {len(b)} rows; only in spark {list(sa - sb)[:3]}; only in sql {list(sb - sa)[:3]}"
         )
+
+
+def duck(folder: str):
+    con = duckdb.connect()
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con

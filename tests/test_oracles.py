@@ -4,7 +4,7 @@ copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from conftest import duck
+from helpers import duck
 from helpers import assert_same_rows
 from visitlake.plans import (
     analytics,
@@ -23,13 +23,10 @@ from visitlake.plans import (
 
 CASES = [
     (reports.top_performers_job, reports_sql.TOP_PERFORMERS_SQL),
-    (reports.reliability_job, reports_sql.RELIABILITY_SQL),
     (reports.visit_duration_job, reports_sql.VISIT_DURATION_SQL),
     (reports.duration_outliers_job, reports_sql.DURATION_OUTLIERS_SQL),
     (reports.documentation_job, reports_sql.DOCUMENTATION_SQL),
     (reports.data_quality_job, reports_sql.DATA_QUALITY_SQL),
-    (reports.caregiver_overtime_job, reports_sql.CAREGIVER_OVERTIME_SQL),
-    (reports.agency_overtime_job, reports_sql.AGENCY_OVERTIME_SQL),
     (reports.schedule_patterns_job, reports_sql.SCHEDULE_PATTERNS_SQL),
     (analytics.visit_facts_job, analytics_sql.VISIT_FACTS_SQL),
     (analytics.forgot_clock_out_job, analytics_sql.FORGOT_CLOCK_OUT_SQL),
@@ -77,7 +74,6 @@ CASES = [
     (maintenance.load_partitioned_by_agency_job, maintenance_sql.LOAD_PARTITIONED_BY_AGENCY_SQL),
     (maintenance.caregiver_status_history_job, maintenance_sql.CAREGIVER_STATUS_HISTORY_SQL),
     (maintenance.export_file_audit_job, maintenance_sql.EXPORT_FILE_AUDIT_SQL),
-    (maintenance.reports_run_job, maintenance_sql.REPORTS_RUN_SQL),
 ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # optionally followed by 'Z' or a +HH:MM / -HH:MM offset.
 TIMESTAMP_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}):(\d{2})(?::([0-5]\d)(?:\.(\d+))?)?(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?)?\z"
 )
 
 # Leading whitespace, optional sign and digits; anything after them is ignored.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from visitlake.plans import reports_sql
 from visitlake.plans.cleaning_sql import (
     CLEAN_CAREGIVERS_SQL,
     CLEAN_CARELOGS_SQL,
@@ -95,29 +94,11 @@ SELECT * FROM (
 
 EXPORT_FILE_AUDIT_SQL = _audit(CAREGIVERS, "caregivers_csv") + " UNION ALL " + _audit(CARELOGS, "carelogs_csv")
 
-_REPORTS = {
-    "report_top_performers": reports_sql.TOP_PERFORMERS_SQL,
-    "report_reliability": reports_sql.RELIABILITY_SQL,
-    "report_visit_duration": reports_sql.VISIT_DURATION_SQL,
-    "report_duration_outliers": reports_sql.DURATION_OUTLIERS_SQL,
-    "report_documentation": reports_sql.DOCUMENTATION_SQL,
-    "report_data_quality": reports_sql.DATA_QUALITY_SQL,
-    "report_caregiver_overtime": reports_sql.CAREGIVER_OVERTIME_SQL,
-    "report_agency_overtime": reports_sql.AGENCY_OVERTIME_SQL,
-    "report_schedule_patterns": reports_sql.SCHEDULE_PATTERNS_SQL,
-}
-
-REPORTS_RUN_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql}))::BIGINT AS rows_written"
-    for name, sql in _REPORTS.items()
-)
-
 __all__ = [
     "LOAD_CAREGIVERS_SQL",
     "LOAD_CARELOGS_SQL",
     "LOAD_PARTITIONED_BY_AGENCY_SQL",
     "CAREGIVER_STATUS_HISTORY_SQL",
     "EXPORT_FILE_AUDIT_SQL",
-    "REPORTS_RUN_SQL",
     "bad_integer_sql",
 ]
