@@ -66,8 +66,12 @@ class Tokens:
             self.grams.append((mixed ^ (mixed >> np.uint64(29))) * _MIX)
             self.valid.append(place >= n - 2)
 
-    def distinct(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The different n-grams in ascending order of their hashes, and a token at which each ends."""
+    def distinct(self, n: int) -> np.ndarray:
+        """The different n-grams in ascending order of their hashes."""
+        return np.unique(self.grams[n][self.valid[n]])
+
+    def ends(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The different n-grams, and a token at which each ends."""
         at = np.flatnonzero(self.valid[n])
         found, first = np.unique(self.grams[n][at], return_index=True)
         return found, at[first]
@@ -80,15 +84,14 @@ class Trie:
         self.levels: list[tuple[EliasFano, np.ndarray, np.ndarray]] = []
         self.floor = total + 0.5 * (vocabulary + 1)
         self.unknown = float(np.log10(0.5 / self.floor))
-        numbers = None  # of the n-gram that ends at each token, in the level just built
         for n, level_counts in enumerate(counts):
-            grams, at = tokens.distinct(n)
             seen = level_counts > 0
-            grams, at, count = grams[seen], at[seen], level_counts[seen]
+            count = level_counts[seen]
             if n == 0:
-                keys, chance = grams, (count + 0.5) / self.floor
-                self.words = len(grams)
+                keys, chance = tokens.distinct(0)[seen], (count + 0.5) / self.floor
+                self.words = len(keys)
             else:
+                at = tokens.ends(n)[1][seen]
                 parent = self.place(tokens, n - 1, at - 1)
                 keys = parent.astype(np.uint64) * np.uint64(self.words) + self.place(tokens, 0, at).astype(np.uint64)
                 order = np.argsort(keys)
@@ -99,6 +102,10 @@ class Trie:
             codes = [np.round(-_STEP * x).astype(np.uint16) for x in (np.log10(chance), back_off)]
             self.context_counts = count
             self.levels.append(self._mapped(os.path.join(folder, f"level{n}"), keys, codes))
+            if n == 0:  # each different word is searched once
+                every = np.concatenate((tokens.before[:1], tokens.grams[0]))
+                different = np.unique(every)
+                self.numbers = self.levels[0][0].find(different)[np.searchsorted(different, every)]
 
     @staticmethod
     def _mapped(path: str, keys: np.ndarray, codes: list[np.ndarray]) -> tuple[EliasFano, np.ndarray, np.ndarray]:
@@ -107,14 +114,14 @@ class Trie:
                 out.write(code.tobytes())
             out.write(b"\0" * (-4 * len(keys) % 8))
             out.write(EliasFano(keys).to_bytes())
-        data, n = np.memmap(path, np.uint8, "r"), len(keys)
+        data, n = np.asarray(np.memmap(path, np.uint8, "r")), len(keys)  # still mapped
         start = -(-4 * n // 8) * 8
         return EliasFano.from_buffer(data[start:]), data[: 2 * n].view(np.uint16), data[2 * n : 4 * n].view(np.uint16)
 
     def place(self, tokens: Tokens, n: int, at: np.ndarray) -> np.ndarray:
         """The number, in its level, of the n-gram that ends at each of the given tokens, or -1; token -1 is an end."""
         if n == 0:
-            return self.levels[0][0].find(tokens.before[at + 1] if len(at) and at.min() < 0 else tokens.grams[0][at])
+            return self.numbers[at + 1]
         parent, word = self.place(tokens, n - 1, at - 1), self.place(tokens, 0, at)
         found = self.levels[n][0].find(np.maximum(parent, 0).astype(np.uint64) * np.uint64(self.words) + np.maximum(word, 0).astype(np.uint64))
         return np.where((parent >= 0) & (word >= 0), found, -1)
@@ -157,7 +164,7 @@ def score_texts(
         train = np.repeat(table["train"].to_numpy(), tokens.lengths)
         rows: dict[str, list] = {"part": [], "chunk": [], "level": [], "grams": [], "counts": []}
         for n in range(order):
-            found, _ = tokens.distinct(n)
+            found = tokens.distinct(n)
             learned, times = np.unique(tokens.grams[n][train & tokens.valid[n]], return_counts=True)
             counts = np.zeros(len(found), np.uint32)
             counts[np.searchsorted(found, learned)] = times
@@ -205,7 +212,7 @@ def score_texts(
             trie = Trie(tokens, counts, train_tokens, vocabulary, mass, folder)
             each = np.concatenate([trie.look_up(tokens, at, order) for at in np.array_split(np.arange(len(tokens.before)), 1 + len(tokens.before) // 500_000)])
             del trie
-        words, _ = tokens.distinct(0)
+        words = tokens.distinct(0)
         count = counts[0][np.searchsorted(words, tokens.grams[0])]
         base = np.log10((count + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
         starts = np.cumsum([0, *tokens.lengths[:-1]])
