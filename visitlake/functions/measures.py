@@ -1,13 +1,16 @@
 """Shared column expressions for visit measures.
 
-Durations are kept as exact integer microseconds and divided only once, when a
-figure is rounded for output, so results do not depend on floating-point
-summation order across partitions. All calendar functions work on
+Durations are kept as exact integer microseconds, summed as decimals (a 64-bit
+sum overflows at about 850 million three-hour visits in one group) and divided
+only once, when a figure is rounded for output, so results do not depend on
+floating-point summation order across partitions. All calendar functions work on
 TIMESTAMP_NTZ values and do not depend on the session time zone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +33,16 @@ def elapsed_us(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", col(start), col(end))
 
 
+def exact_sum(us: str | Column) -> Column:
+    """Sum of 64-bit microseconds, or of such sums, that no number of rows overflows."""
+    return F.sum(col(us).cast("decimal(28,0)")).cast("decimal(28,0)")
+
+
+def instant(moment: dt.datetime) -> Column:
+    """A fixed wall-clock time, whatever time zone the Python process runs in."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def actual_us() -> Column:
     """Clock-out minus clock-in; NULL unless both clock times are present."""
     return elapsed_us(CLOCK_IN, CLOCK_OUT)

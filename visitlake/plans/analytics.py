@@ -312,7 +312,7 @@ def hourly_staffing_coverage(carelogs: DataFrame) -> DataFrame:
     return slots.groupBy("agency_id", "hour_start").agg(
         F.count_distinct("caregiver_id").alias("caregivers"),
         F.count(F.lit(1)).alias("visits"),
-        M.us_to_minutes(F.sum(overlap)).alias("clocked_minutes"),
+        M.us_to_minutes(M.exact_sum(overlap)).alias("clocked_minutes"),
     )
 
 
@@ -327,8 +327,8 @@ def _per_caregiver(carelogs: DataFrame) -> DataFrame:
         F.count_if(M.is_late()).alias("late"),
         F.count_if(M.is_cancelled()).alias("cancelled"),
         F.count_if(M.is_valid()).alias("valid"),
-        F.sum(F.when(M.is_valid(), M.actual_us())).alias("valid_us"),
-        F.sum(M.worked_us()).alias("worked_us"),
+        M.exact_sum(F.when(M.is_valid(), M.actual_us())).alias("valid_us"),
+        M.exact_sum(M.worked_us()).alias("worked_us"),
         F.count_if(N.is_documented()).alias("documented"),
         F.sum(N.note_length().cast("long")).alias("length_sum"),
     )
@@ -357,7 +357,7 @@ def agency_weekly_hours(caregivers: DataFrame, carelogs: DataFrame, weekly_hours
         .agg(
             F.sum("visits").alias("visits"),
             F.count_distinct("caregiver_id").alias("caregivers"),
-            F.sum("week_us").alias("us"),
+            M.exact_sum("week_us").alias("us"),
             F.count_if(F.col("week_us") > F.lit(weekly_hours * HOUR)).alias("caregivers_over_40"),
         )
         .select(
@@ -382,7 +382,7 @@ def franchisor_rollup(caregivers: DataFrame, carelogs: DataFrame) -> DataFrame:
         F.grouping_id().alias("_g"),
         F.sum("visits").alias("visits"),
         F.count_distinct("caregiver_id").alias("caregivers"),
-        F.sum("worked_us").alias("us"),
+        M.exact_sum("worked_us").alias("us"),
         F.sum("missed").alias("missed"),
         F.sum("cancelled").alias("cancelled"),
     )
@@ -412,8 +412,8 @@ def caregiver_scorecard(caregivers: DataFrame, carelogs: DataFrame, weekly_hours
         F.count_if(M.is_late()).alias("late"),
         F.count_if(M.is_cancelled()).alias("cancelled"),
         F.count_if(M.is_valid()).alias("valid"),
-        F.sum(F.when(M.is_valid(), M.actual_us())).alias("valid_us"),
-        F.sum(M.worked_us()).alias("week_us"),
+        M.exact_sum(F.when(M.is_valid(), M.actual_us())).alias("valid_us"),
+        M.exact_sum(M.worked_us()).alias("week_us"),
         F.count_if(N.is_documented()).alias("documented"),
         F.sum(N.note_length().cast("long")).alias("length_sum"),
     )
@@ -422,7 +422,7 @@ def caregiver_scorecard(caregivers: DataFrame, carelogs: DataFrame, weekly_hours
     per_cg = weekly.groupBy("caregiver_id").agg(
         *[F.sum(c).alias(c) for c in additive],
         F.count_if(over).alias("weeks_with_overtime"),
-        F.coalesce(F.sum(F.when(over, F.col("week_us") - F.lit(limit))), F.lit(0)).alias("over_us"),
+        F.coalesce(M.exact_sum(F.when(over, F.col("week_us") - F.lit(limit))), F.lit(0)).alias("over_us"),
     )
     consistent = F.col("documented") * 100 >= F.col("visits") * 80
     detailed = F.col("length_sum") >= F.col("visits") * 100
@@ -490,9 +490,9 @@ def scheduled_vs_actual(caregivers: DataFrame, carelogs: DataFrame) -> DataFrame
         .groupBy("caregiver_id")
         .agg(
             F.count(F.lit(1)).alias("visits"),
-            F.sum(s).alias("s_us"),
-            F.sum(a).alias("a_us"),
-            F.sum(F.greatest(a - s, F.lit(0))).alias("x_us"),
+            M.exact_sum(s).alias("s_us"),
+            M.exact_sum(a).alias("a_us"),
+            M.exact_sum(F.greatest(a - s, F.lit(0))).alias("x_us"),
             F.count_if(a > s).alias("over_schedule_visits"),
         )
     )

@@ -126,7 +126,7 @@ def join_cross_stats_job(spark, folder: str) -> DataFrame:
     """Valid visits with the global mean duration attached as a one-row statistic."""
     _, cl = _t(spark, folder)
     valid = cl.where(M.is_valid()).select("carelog_id", M.actual_us().alias("us"))
-    mean = valid.agg(F.sum("us").alias("s"), F.count(F.lit(1)).alias("n"))
+    mean = valid.agg(M.exact_sum("us").alias("s"), F.count(F.lit(1)).alias("n"))
     s = mean.select("s").scalar()
     n = mean.select("n").scalar()
     return valid.select(
@@ -169,7 +169,7 @@ def agg_count_if_job(spark, folder: str) -> DataFrame:
 def agg_sum_if_job(spark, folder: str) -> DataFrame:
     """Per caregiver: clocked hours, unclocked visits adding 0."""
     _, cl = _t(spark, folder)
-    return cl.groupBy("caregiver_id").agg(F.sum(M.worked_us()).alias("us")).select(
+    return cl.groupBy("caregiver_id").agg(M.exact_sum(M.worked_us()).alias("us")).select(
         "caregiver_id", M.us_to_hours_2("us").alias("hours")
     )
 
@@ -181,7 +181,7 @@ def agg_avg_job(spark, folder: str) -> DataFrame:
     return cl.groupBy("caregiver_id").agg(
         F.sum(N.note_length().cast("long")).alias("len_sum"),
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(M.is_valid(), M.actual_us())).alias("valid_us"),
+        M.exact_sum(F.when(M.is_valid(), M.actual_us())).alias("valid_us"),
         F.count_if(M.is_valid()).alias("valid"),
     ).select(
         "caregiver_id",

@@ -52,7 +52,7 @@ def caregiver_shift_sessions(carelogs: DataFrame, break_minutes: int = 60) -> Da
             F.min(M.CLOCK_IN).alias("shift_start"),
             F.max(M.CLOCK_OUT).alias("shift_end"),
             F.count(F.lit(1)).alias("visits"),
-            F.sum("us").alias("us"),
+            M.exact_sum("us").alias("us"),
         )
         .select(
             "caregiver_id",
@@ -245,7 +245,7 @@ def caregiver_travel_gaps(carelogs: DataFrame, tight_minutes: int = 15) -> DataF
         F.count(F.lit(1)).alias("transitions"),
         F.count_if(F.col("gap_us") < 0).alias("overlapping"),
         F.count_if((F.col("gap_us") >= 0) & (F.col("gap_us") < tight)).alias("tight"),
-        M.round_ratio(F.sum("gap_us"), F.count(F.lit(1)) * F.lit(M.US_PER_MINUTE)).alias("mean_gap_minutes"),
+        M.round_ratio(M.exact_sum("gap_us"), F.count(F.lit(1)) * F.lit(M.US_PER_MINUTE)).alias("mean_gap_minutes"),
         M.us_to_minutes(F.percentile_approx("gap_us", 0.5, 10000)).alias("median_gap_minutes"),
     )
 

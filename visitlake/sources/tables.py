@@ -106,9 +106,11 @@ def replace_folder_atomic(df: DataFrame, path: str) -> None:
     """
     spark = df.sparkSession
     tag = uuid.uuid4().hex[:12]
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    staging = f"{parent}/_{name}-new-{tag}"
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    # Hidden from readers of the parent folder: Spark skips names that start
+    # with an underscore, unless they contain "=" as partition folders do.
+    staging = f"{parent}/_new-{tag}"
     df.write.parquet(staging)
     if path_exists(spark, path):
-        _rename(spark, path, f"{parent}/_{name}-old-{tag}")
+        _rename(spark, path, f"{parent}/_old-{tag}")
     _rename(spark, staging, path)
