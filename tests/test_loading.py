@@ -174,3 +174,31 @@ def test_dedup_keeps_first_in_export_order(spark, sf001):
     earliest = cleaned.groupBy("carelog_id").agg(F.min(F.struct("exported_at", "source_file", "record_no")).alias("o"))
     joined = first.join(earliest, "carelog_id")
     assert joined.where((F.col("o.source_file") != F.col("source_file")) | (F.col("o.record_no") != F.col("record_no"))).count() == 0
+
+
+def test_csv_folders_load_into_both_tables(spark, tmp_path):
+    """Files made up for the test: a quoted note over two lines, a blank record, an unknown caregiver."""
+    people, visits = tmp_path / "people", tmp_path / "visits"
+    people.mkdir(), visits.mkdir()
+    (people / "a.csv").write_text(
+        "caregiver_id,profile_id,agency_id,franchisor_id,status,extra\nc1,p1,a1,f1,active,x\nc1,p2,a1,f1,active,x\n"
+    )
+    (visits / "b.csv").write_text(
+        "carelog_id,caregiver_id,agency_id,franchisor_id,start_datetime,end_datetime,documentation\n"
+        ",,,,,,\n"
+        'v1,c1,a1,f1,2025-03-01 08:00:00,2025-03-01 10:00:00,"Walked, then ""rested""\nfor an hour"\n'
+        "v2,c9,a1,f1,2025-03-01 08:00:00,2025-03-01 10:00:00,\n"
+    )
+    run = fresh(spark, "csv_folders")
+    targets = etl.Targets(f"{run}/caregivers", f"{run}/carelogs", f"{run}/rejects")
+    got = etl.load_csv_folders(spark, str(people), str(visits), targets, f"{run}/first").collect()
+    assert sorted(map(tuple, got)) == [
+        ("caregivers", "p1", "c1", "a.csv", 1, None),
+        ("carelogs", "v1", "c1", "b.csv", 2, 'Walked, then "rested"\nfor an hour'),
+    ]
+    rejected = spark.read.parquet(targets.rejects).select("source_file", "record_no", "reason").collect()
+    assert sorted(map(tuple, rejected)) == [("a.csv", 2, "caregiver_id_taken"), ("b.csv", 3, "unknown_caregiver")]
+    assert etl.load_csv_folders(spark, str(people), str(visits), targets, f"{run}/second").isEmpty()
+    assert TB.read_managed(spark, targets.carelogs, CARELOGS.schema).count() == 1
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        etl.load_csv_folders(spark, str(tmp_path / "none"), str(visits), targets, f"{run}/third")

@@ -19,9 +19,14 @@ from visitlake.plans import (
     reports_sql,
     timelines,
     timelines_sql,
+    workforce,
+    workforce_sql,
 )
 
 CASES = [
+    (workforce.staffing_capacity_job, workforce_sql.STAFFING_CAPACITY_SQL),
+    (workforce.payroll_adjustments_job, workforce_sql.PAYROLL_ADJUSTMENTS_SQL),
+    (workforce.copied_notes_job, workforce_sql.COPIED_NOTES_SQL),
     (reports.top_performers_job, reports_sql.TOP_PERFORMERS_SQL),
     (reports.visit_duration_job, reports_sql.VISIT_DURATION_SQL),
     (reports.duration_outliers_job, reports_sql.DURATION_OUTLIERS_SQL),
@@ -110,7 +115,7 @@ def test_building_blocks_match_sql(spark, sf001, name):
     assert_same_rows(got, want, name)
 
 
-@pytest.mark.parametrize("name", ["etl_run_lenient", "etl_row_counts", "reject_summary"])
+@pytest.mark.parametrize("name", ["etl_run_lenient", "etl_row_counts", "reject_summary", "reject_trend"])
 def test_lenient_etl_matches_sql(spark, sf001, name):
     from visitlake.plans import etl, etl_sql
 

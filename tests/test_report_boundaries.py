@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from visitlake.plans import reports
 from visitlake.schema import CAREGIVERS, CARELOGS
@@ -85,3 +86,10 @@ def test_data_quality_lone_tab_is_short_not_empty(spark):
            for r in reports.data_quality(spark.createDataFrame(rows, CARELOGS.schema)).collect()}
     assert got["Empty or Missing Documentation"] == 1
     assert got["Unusually Short Documentation (<10 characters)"] == 1
+
+
+def test_duration_sums_pass_the_64_bit_limit(spark):
+    from visitlake.functions import measures as M
+
+    long_visits = spark.range(4).select(F.lit(2**62).alias("us"))
+    assert int(long_visits.agg(M.exact_sum("us").alias("us")).first().us) == 2**64

@@ -259,14 +259,17 @@ def audit_sample_visits(carelogs: DataFrame, fraction: float = 0.01, seed: int =
     )
 
 
-def documentation_normalize(carelogs: DataFrame) -> DataFrame:
-    """Notes as plain text: markup tags dropped, '&amp;' decoded, whitespace collapsed."""
+def documentation_normalize(carelogs: DataFrame, *keep: str) -> DataFrame:
+    """Notes as plain text: markup tags dropped, '&amp;' decoded, whitespace collapsed.
+
+    ``keep`` names further columns to carry along.
+    """
     t = F.regexp_replace(F.col("documentation"), r"<[\p{L}/][^>]*>", " ")
     t = F.regexp_replace(t, "&amp;", "&")
     t = F.regexp_replace(t, r"[\s\u00A0]+", " ")
     t = F.regexp_replace(t, r"^ +| +$", "")
     return carelogs.where(F.col("documentation").isNotNull()).select(
-        "carelog_id", t.alias("clean_text"), F.length(t).alias("clean_length")
+        "carelog_id", t.alias("clean_text"), F.length(t).alias("clean_length"), *keep
     )
 
 

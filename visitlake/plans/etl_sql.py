@@ -54,6 +54,28 @@ rejects AS (
   UNION ALL SELECT 'carelogs', source_file, record_no, late, exported_at FROM cl_flag WHERE late IS NOT NULL)
 """
 
+REJECT_TREND_SQL = f"""
+WITH {LENIENT_STEPS},
+weeks AS (SELECT DISTINCT date_trunc('week', exported_at)::TIMESTAMP AS w
+          FROM (SELECT exported_at FROM caregivers_csv UNION ALL SELECT exported_at FROM carelogs_csv)),
+r AS (SELECT reason, date_trunc('week', exported_at)::TIMESTAMP AS w, count(*) AS n FROM rejects GROUP BY ALL),
+grid AS (SELECT k.reason, weeks.w, coalesce(r.n, 0) AS n
+         FROM (SELECT DISTINCT reason FROM r) k CROSS JOIN weeks
+         LEFT JOIN r ON r.reason = k.reason AND r.w IS NOT DISTINCT FROM weeks.w)
+SELECT g.reason, g.w AS week_start, g.n::BIGINT AS rejected, (g.n - p.n)::BIGINT AS change
+FROM grid g LEFT JOIN grid p ON p.reason = g.reason AND p.w = g.w - INTERVAL 7 DAY
+"""
+
+# Without export times, records are taken in order of file name and position.
+CSV_FOLDER_LOAD_SQL = f"""
+WITH {LENIENT_STEPS.replace(ORDER, "source_file, record_no")}
+SELECT 'caregivers' AS table_name, profile_id AS row_id, caregiver_id, source_file, record_no, NULL::VARCHAR AS documentation
+FROM cg_flag WHERE late IS NULL
+UNION ALL
+SELECT 'carelogs', carelog_id, caregiver_id, source_file, record_no, nullif(documentation, '')
+FROM cl_flag WHERE late IS NULL
+"""
+
 ETL_RUN_LENIENT_SQL = f"WITH {LENIENT_STEPS} SELECT table_name, source_file, record_no, reason FROM rejects"
 
 ETL_ROW_COUNTS_SQL = f"""
