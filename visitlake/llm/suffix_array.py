@@ -5,17 +5,32 @@ from __future__ import annotations
 import numpy as np
 
 
-def _names(*columns: np.ndarray) -> np.ndarray:
-    """Ascending numbers from 1 for the rows of the columns; equal rows share one."""
-    order = np.lexsort(columns[::-1])
-    fresh = np.zeros(len(order), bool)
-    for column in columns:
-        fresh[1:] |= column[order[1:]] != column[order[:-1]]
+def _ranked(values: np.ndarray) -> np.ndarray:
+    """Ascending numbers from 1 for the values; equal ones share one."""
+    order = np.argsort(values)
+    fresh = np.ones(len(order), np.int64)
+    fresh[1:] = values[order[1:]] != values[order[:-1]]
     named = np.empty(len(order), np.int64)
-    named[order] = np.cumsum(fresh) + 1
+    named[order] = np.cumsum(fresh)
     return named
 
 
+def _names(*columns: np.ndarray) -> np.ndarray:
+    """Ascending numbers from 1 for the rows of the columns; equal rows share one.
+
+    The columns hold no negative numbers. A row is sorted as one number, which is
+    shortened to its rank first where the next column would not fit.
+    """
+    rows, size = columns[0], int(columns[0].max(initial=0)) + 1
+    for column in columns[1:]:
+        top = int(column.max(initial=0)) + 1
+        if size * top >= 2**63:
+            rows = _ranked(rows)
+            size = len(rows) + 1
+        rows, size = rows * top + column, size * top
+    return _ranked(rows)
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of a sequence of positive numbers, in the order of the suffixes.
 
