@@ -16,6 +16,7 @@ each different stretch once, however often its documents repeat it.
 
 from __future__ import annotations
 
+import functools
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -34,75 +35,117 @@ from visitlake.sources.tables import read_table
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
-_BATCH = 1 << 20
+_BLOCK = 1 << 15  # bytes hashed at a time, so that the numbers stay in the processor's cache
+_SORTED = 1 << 18  # bytes sorted at a time, or all that one anchor has
 _FILTER_BITS = 40  # of an anchor; a chance agreement only lets a stretch through to the exact comparison
 _LAST = 2**63 - 1
 
 
-def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    mixed = (a ^ (a >> np.uint64(29))) * _MIX + b
-    return mixed ^ (mixed >> np.uint64(32))
+@functools.cache
+def _powers(base: int) -> np.ndarray:
+    powers = np.full(2 * _BLOCK, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
 
-def anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each place where ``length`` bytes start: nothing but runs of equal anchors, as (anchor, first place); the last run ends at the last place.
-
-    An anchor is the smallest hash of the strings of half the length within.
-    """
-    half, size, hashes = length // 2, 1, _BYTE[data]
-    powers = {1: hashes}
-    while 2 * size <= half:
-        hashes = _joined(hashes[:-size], hashes[size:])
-        size *= 2
-        powers[size] = hashes
-    whole, at = None, 0
-    for size in sorted(powers, reverse=True):  # half the length as a sum of powers of two
-        if half & size:
-            part = powers[size][at : len(data) - (half - at - size)]
-            whole = part if whole is None else _joined(whole[: len(part)], part)
-            at += size
-    whole, span, size = whole * _MIX, length - half + 1, 1
-    least = whole
+def smallest_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """For each place where ``length`` bytes start, the smallest hash of the strings of half the length within."""
+    half, base = length // 2, int(_MIX)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * _powers(base)[: len(data)], out=sums[1:])
+    least = (sums[half:] - sums[:-half]) * _powers(pow(base, -1, 2**64))[: len(sums) - half]  # the same at every place
+    span, size = length - half + 1, 1
     while 2 * size <= span:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
-    if size < span:
-        least = np.minimum(least[: len(whole) - span + 1], least[span - size :])
-    first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
-    return least[first] * _MIX, first  # spreads the smallest hashes over all numbers again
+    return np.minimum(least[: len(least) - span + size], least[span - size :]) if size < span else least
 
 
-def document_runs(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(text number, anchors, first places, places) of each text with at least ``length`` bytes."""
-    for k, text in enumerate(texts):
-        if len(text) >= length:
-            anchors, first = anchor_runs(np.frombuffer(text, np.uint8), length)
-            yield k, anchors, first, np.diff(first, append=len(text) - length + 1)
+def anchor_runs(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of places with the same anchor, as (text, anchor, first place, places).
+
+    ``data`` holds texts one behind the other, which end at ``ends``. A place is
+    where ``length`` bytes of one text start. Runs depend on their text alone.
+    """
+    last = len(data) - length + 1
+    if last < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found, places = [], []
+    for at in range(0, last, _BLOCK):
+        least = smallest_hashes(np.frombuffer(data, np.uint8)[at : at + _BLOCK + length - 1], length)
+        fresh = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
+        found.append(least[fresh])
+        places.append(fresh + at)
+    first = np.concatenate(places)
+    cuts = np.sort(np.concatenate((first, ends, np.maximum(ends - length + 1, 0))), kind="stable")
+    cuts = cuts[cuts < last]
+    anchors = np.concatenate(found)[np.searchsorted(first, cuts, "right") - 1]
+    text = np.searchsorted(ends, cuts, "right")
+    inside = cuts + length <= ends[text]
+    fresh = np.ones(len(cuts), bool)
+    fresh[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
+    kept, count = inside[fresh], np.diff(cuts[fresh], append=last)
+    return text[fresh][kept], anchors[fresh][kept] * _MIX, cuts[fresh][kept], count[kept]  # spreads the smallest hashes over all numbers
+
+
+def joined(texts: pa.ChunkedArray | pa.Array) -> tuple[bytes, np.ndarray]:
+    """The texts' bytes one behind the other, and where each ends."""
+    each = [utf8(t.as_py()) for t in texts]
+    return b"".join(each), np.cumsum([len(t) for t in each], dtype=np.int64)
+
+
+def listed_in(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Which of the values are in the ascending list."""
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending[np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)] == values
 
 
 def _parts(anchors: np.ndarray, parts: int) -> np.ndarray:
     return ((anchors >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
 
 
-def shared_stretches(texts: list[bytes], ids: np.ndarray, shared: list[EliasFano], length: int, parts: int):
+def shared_stretches(data: bytes, ends: np.ndarray, ids: np.ndarray, shared: list[EliasFano], length: int, parts: int):
     """The stretches of a chunk whose anchor several documents have.
 
-    Returns, by part, {(anchor, stretch): smallest id}, and for each text its
-    stretches as (part, key, first place).
+    Returns, by part, {(anchor, stretch): smallest id}, and all stretches in the
+    order of the texts as keys and first places.
     """
     found: dict[int, dict[tuple[int, bytes], int]] = defaultdict(dict)
-    places: dict[int, list[tuple[int, tuple[int, bytes], int]]] = defaultdict(list)
-    known = [s.decode() for s in shared]
-    listed = np.sort(np.concatenate(known)) if known else np.zeros(0, np.uint64)
-    for k, anchors, first, count in document_runs(texts, length) if len(listed) else ():
-        short = anchors >> np.uint64(64 - _FILTER_BITS)
-        hit = np.flatnonzero(listed[np.minimum(np.searchsorted(listed, short), len(listed) - 1)] == short)
-        part = _parts(anchors[hit], parts).tolist()
-        for p, anchor, at, n in zip(part, anchors[hit].tolist(), first[hit].tolist(), count[hit].tolist()):
-            key = (anchor, texts[k][at : at + n + length - 1])
-            found[p][key] = min(found[p].get(key, _LAST), int(ids[k]))
-            places[k].append((p, key, at))
-    return found, places
+    keys: list[tuple[int, bytes]] = []
+    listed = np.sort(np.concatenate([np.zeros(0, np.uint64), *(s.decode() for s in shared)]))
+    if not len(listed):
+        return found, keys, np.zeros(0, np.int64)
+    text, anchors, first, count = anchor_runs(data, ends, length)
+    short = anchors >> np.uint64(64 - _FILTER_BITS)
+    hit = np.flatnonzero(listed_in(short, listed))
+    anchors, first, to = anchors[hit], first[hit], (first + count)[hit] + length - 1
+    for p, document, anchor, a, b in zip(*(x.tolist() for x in (_parts(anchors, parts), ids[text[hit]], anchors, first, to))):
+        key = (anchor, data[a:b])
+        known = found[p]
+        if document < known.get(key, _LAST + 1):
+            known[key] = document
+        keys.append(key)
+    return found, keys, first
+
+
+def repeated_runs(keys: list, places: np.ndarray, first: dict, ids: np.ndarray, ends: np.ndarray, length: int) -> list[list[tuple[int, int]]]:
+    """For each text of a chunk, the runs of bytes covered by strings that a smaller id has, from the chunk's start."""
+    starts = [np.zeros(0, np.int64)]
+    for at in range(0, len(keys), _BLOCK):
+        smallest = [first[key] for key in keys[at : at + _BLOCK]]
+        count = np.array([len(s) for s in smallest])
+        place = np.repeat(places[at : at + _BLOCK] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        starts.append(place[np.concatenate(smallest) < ids[np.searchsorted(ends, place, "right")]])
+    covered = np.concatenate(starts)
+    text = np.searchsorted(ends, covered, "right")
+    runs: list[list[tuple[int, int]]] = [[] for _ in ids]
+    if len(covered):
+        cut = np.flatnonzero((np.diff(covered) > length) | (np.diff(text) > 0))
+        begin, end = np.concatenate(([0], cut + 1)), np.append(cut, len(covered) - 1)
+        for k, a, b in zip(text[begin].tolist(), covered[begin].tolist(), (covered[end] + length).tolist()):
+            runs[k].append((a, b))
+    return runs
 
 
 def earliest(stretches: dict[tuple[int, bytes], int], length: int) -> dict[tuple[int, bytes], np.ndarray]:
@@ -115,7 +158,7 @@ def earliest(stretches: dict[tuple[int, bytes], int], length: int) -> dict[tuple
     at = 0
     while at < len(mixed):  # all stretches of an anchor in one go
         to, size = at, 0
-        while to < len(mixed) and (size < 8 * _BATCH or mixed[to][0] == mixed[to - 1][0]):
+        while to < len(mixed) and (size < _SORTED or mixed[to][0] == mixed[to - 1][0]):
             size += len(mixed[to][1]) + 1
             to += 1
         keys, at = mixed[at:to], to
@@ -162,11 +205,14 @@ def remove_repeated_passages(
         for batch in batches:
             chunks = batch.column(0).to_numpy()
             for chunk in np.unique(chunks).tolist():
-                rows = batch.column(1).take(pa.array(np.flatnonzero(chunks == chunk)))
-                own = [np.unique(a >> np.uint64(64 - _FILTER_BITS)) for _, a, _, _ in document_runs([utf8(t.as_py()) for t in rows], length)]
-                if not own:
+                text, own, _, _ = anchor_runs(*joined(batch.column(1).take(pa.array(np.flatnonzero(chunks == chunk)))), length)
+                if not len(own):
                     continue
-                found, times = np.unique(np.concatenate(own), return_counts=True)
+                text_bits = np.uint64(64 - _FILTER_BITS)
+                own = np.sort((own >> text_bits << text_bits) | text.astype(np.uint64))
+                own = own[np.append(True, own[1:] != own[:-1])] >> text_bits  # each anchor once a text
+                fresh = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                found, times = own[fresh], np.diff(fresh, append=len(own))
                 cuts = np.searchsorted(found, np.array(edges, np.uint64))
                 some = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays(
@@ -182,25 +228,24 @@ def remove_repeated_passages(
     def keep_shared(key: tuple, table: pa.Table) -> pa.Table:
         lists = [EliasFano.from_buffer(a).decode() for a in table["anchors"].to_pylist()]
         several = [np.unpackbits(np.frombuffer(s, np.uint8))[: len(a)] for s, a in zip(table["several"].to_pylist(), lists)]
-        each, place = np.unique(np.concatenate(lists), return_inverse=True)
-        shared = np.bincount(place, weights=1 + np.concatenate(several)) > 1
-        cuts = np.cumsum([len(a) for a in lists])[:-1]
-        kept = [EliasFano(a[shared[p]] + np.uint64(edges[key[0].as_py()])).to_bytes() for a, p in zip(lists, np.split(place, cuts))]
+        every = np.sort(np.concatenate([*lists, *(a[s > 0] for a, s in zip(lists, several))]))
+        shared = every[1:][every[1:] == every[:-1]]
+        kept = [EliasFano(a[listed_in(a, shared)] + np.uint64(edges[key[0].as_py()])).to_bytes() for a in lists]
         return pa.table({"chunk": table["chunk"], "part": pa.array([-1] * len(kept), pa.int32()), "data": pa.array(kept, pa.binary())})
 
     anchors = docs.select("_chunk", "text").mapInArrow(list_anchors, "part int, chunk bigint, anchors binary, several binary")
     shared = stored(anchors.groupBy("part").applyInArrow(keep_shared, "chunk bigint, part int, data binary"), "shared_anchors")
 
     def stretches_of(table: pa.Table, told: pa.Table):
-        texts = [utf8(t.as_py()) for t in table["text"]]
+        data, ends = joined(table["text"])
         ids = table["id"].fill_null(_LAST).to_numpy()
         known = [EliasFano.from_buffer(d) for d, p in zip(told["data"].to_pylist(), told["part"].to_pylist()) if p < 0]
-        return texts, ids, *shared_stretches(texts, ids, known, length, parts)
+        return data, ends, ids, *shared_stretches(data, ends, ids, known, length, parts)
 
     def list_stretches(table: pa.Table, told: pa.Table) -> pa.Table:
         rows: dict[str, list] = {"part": [], "chunk": [], "data": []}
         if table.num_rows:
-            _, _, found, _ = stretches_of(table, told)
+            _, _, _, found, _, _ = stretches_of(table, told)
             pack = zstandard.ZstdCompressor(3).compress
             for part, keys in found.items():
                 order = sorted(keys)
@@ -232,24 +277,19 @@ def remove_repeated_passages(
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
         rows: dict[str, list] = {"id": table["id"].to_pylist() if table.num_rows else [], "n_bytes": [], "removed": [], "kept": []}
         if table.num_rows:
-            texts, ids, found, places = stretches_of(table, told)
+            data, ends, ids, found, keys, places = stretches_of(table, told)
             first: dict[tuple[int, bytes], np.ndarray] = {}
-            for part, data in zip(told["part"].to_pylist(), told["data"].to_pylist()):
+            for part, answer in zip(told["part"].to_pylist(), told["data"].to_pylist()):
                 if part >= 0:
                     order = sorted(found[part])
-                    known = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.int64)
+                    known = np.frombuffer(zstandard.ZstdDecompressor().decompress(answer), np.int64)
                     first.update(zip(order, np.split(known, np.cumsum([len(k[1]) - length + 1 for k in order])[:-1])))
-            for k, text in enumerate(texts):
-                change = np.zeros(len(text) + 1, np.int64)
-                for _, key, at in places.get(k, ()):
-                    starts = at + np.flatnonzero(first[key] < ids[k])
-                    change[starts] += 1
-                    change[starts + length] -= 1
-                covered = np.cumsum(change[:-1]) > 0
-                steps = np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-                rows["n_bytes"].append(len(text))
-                rows["removed"].append([{"first": a, "last": b} for a, b in steps.tolist()])
-                rows["kept"].append(np.frombuffer(text, np.uint8)[~covered].tobytes() if len(steps) else text)
+            begin = 0
+            for end, runs in zip(ends.tolist(), repeated_runs(keys, places, first, ids, ends, length)):
+                rows["n_bytes"].append(end - begin)
+                rows["removed"].append([{"first": a - begin, "last": b - begin} for a, b in runs])
+                rows["kept"].append(b"".join(data[a:b] for a, b in zip([begin, *(b for _, b in runs)], [*(a for a, _ in runs), end])))
+                begin = end
         return pa.table(rows, schema=result)
 
     run = pa.struct([("first", pa.int64()), ("last", pa.int64())])

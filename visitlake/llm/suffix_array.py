@@ -15,20 +15,16 @@ def _ranked(values: np.ndarray) -> np.ndarray:
     return named
 
 
-def _names(*columns: np.ndarray) -> np.ndarray:
-    """Ascending numbers from 1 for the rows of the columns; equal rows share one.
-
-    The columns hold no negative numbers. A row is sorted as one number, which is
-    shortened to its rank first where the next column would not fit.
-    """
+def _packed(*columns: np.ndarray) -> np.ndarray:
+    """One number for each row of the columns, in the order of the rows; the columns hold no negative numbers."""
     rows, size = columns[0], int(columns[0].max(initial=0)) + 1
     for column in columns[1:]:
         top = int(column.max(initial=0)) + 1
-        if size * top >= 2**63:
+        if size * top >= 2**63:  # ranks are shorter
             rows = _ranked(rows)
             size = len(rows) + 1
         rows, size = rows * top + column, size * top
-    return _ranked(rows)
+    return rows
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -45,19 +41,17 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     padded = np.concatenate((text.astype(np.int64), np.zeros(4, np.int64)))
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)  # an extra place ends the first kind
     sampled = np.concatenate((ones, twos))
-    named = _names(padded[sampled], padded[sampled + 1], padded[sampled + 2])
+    named = _ranked(_packed(padded[sampled], padded[sampled + 1], padded[sampled + 2]))
     if named.max() < len(sampled):
         named[suffix_array(named)] = np.arange(1, len(sampled) + 1)
     rank = np.zeros(n + 4, np.int64)
     rank[sampled] = named
-    sampled = sampled[np.argsort(named)]
+    sampled[named - 1] = sampled.copy()
     sampled = sampled[sampled < n]
     rest = np.arange(0, n, 3)
-    size = len(text) + 4
-    by_one = padded[:-1] * size + rank[1:]  # comparable between places 0 and 1
+    by_one = _packed(padded[:-1], rank[1:])  # comparable between places 0 and 1
     rest = rest[np.argsort(by_one[rest])]
-    pairs = _names(padded[:-1], padded[1:])
-    by_two = pairs[:-1] * size + rank[2:]  # comparable between places 0 and 2
+    by_two = _packed(padded[:-2], padded[1:-1], rank[2:])  # comparable between places 0 and 2
     smaller = np.searchsorted(by_one[sampled[sampled % 3 == 1]], by_one[rest]) + np.searchsorted(
         by_two[sampled[sampled % 3 == 2]], by_two[rest]
     )
