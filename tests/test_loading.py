@@ -40,7 +40,7 @@ def fresh(spark, name):
     return f"{checkpoint_root(spark)}/tests/{name}-{uuid.uuid4().hex[:8]}"
 
 
-def test_strict_load_fails_on_reused_caregiver_id_and_leaves_table(spark):
+def test_strict_load_fails_on_reused_caregiver_id_and_leaves_table(spark, caplog):
     target = fresh(spark, "cg")
     TB.create_table_if_absent(spark, target, CAREGIVERS.schema)
     first = caregiver_export(spark, [{"profile_id": "p1", "caregiver_id": "c1"}])
@@ -49,6 +49,7 @@ def test_strict_load_fails_on_reused_caregiver_id_and_leaves_table(spark):
     clash = caregiver_export(spark, [{"profile_id": "p2", "caregiver_id": "c1"}, {"profile_id": "p3", "caregiver_id": "c3"}])
     r2 = load_strict_from_raw(spark, CAREGIVERS, clash, target, fresh(spark, "w"))
     assert r2.outcome == "failed" and "caregiver_id" in r2.reason
+    assert [r.getMessage() for r in caplog.records if r.name == "visitlake.plans.loading"] == [f"caregivers: nothing was loaded: {r2.reason}"]
     assert sorted(r["profile_id"] for r in TB.read_managed(spark, target, CAREGIVERS.schema).collect()) == ["p1"]
 
 
