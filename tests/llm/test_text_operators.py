@@ -169,6 +169,20 @@ def test_urls_follow_rules_and_then_their_branch(spark):
     assert [(r["host"], r["path"], r["rule"]) for r in rows[60:64]] == [("a.com", "/other", None), ("a.com", "", None), ("", "", None), ("", "", None)]
 
 
+def test_each_decided_page_counts_once(spark):
+    urls = [f"http://h{k}.com/good/a" for k in range(98)] + ["http://one.com/bad/a/b/c", "http://one.com/x/a/b/c"]
+    urls += [f"http://two.com/{part}/p" for part in ["bad"] * 20 + ["good"] * 60 + ["new"]]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [url_filter.Rule("block", "com", "/bad/"), url_filter.Rule("allow", "com", "/good/")]
+    rows = url_filter.judge_urls(pages, rules).orderBy("page_id").collect()
+    others = (20 + 1) / (98 + 80 + 2)  # blocked pages of all other hosts
+    assert [rows[k]["blocked_share"] for k in (98, 99)] == pytest.approx([(1 + 5 * others) / 6] * 2)
+    host = 5 * (1 + 1) / (99 + 2)
+    assert rows[-1]["blocked_share"] == pytest.approx((20 + host) / 85)
+    assert rows[100]["blocked_share"] == pytest.approx((20 + 5 * host / 65) / 25)
+    assert [rows[k]["verdict"] for k in (99, len(rows) - 1)] == ["allow", "allow"]
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     records = [(f, o * 10, f"r{f}{o}".encode()) for f in range(3) for o in range(200)]
     damaged = [r for r in records if r[:2] != (1, 50)] + [(2, 5, b"new")]

@@ -5,8 +5,9 @@ templates is learned for every host: segments that vary, such as numbers and
 long codes, become wildcards; branches whose share of blocked pages does not
 differ significantly from that of their siblings are merged into one wildcard
 branch. A page without a rule is judged by its template: it is blocked when
-most of the template's decided pages are, smoothed by the levels above, down to
-the share of blocked pages over all hosts.
+most of the template's decided pages are, smoothed by the share of the other
+pages on the levels above, down to all hosts, so that each decided page counts
+once. Where no page of a branch is decided, the template above it judges.
 """
 
 from __future__ import annotations
@@ -84,37 +85,50 @@ def judge_urls(
         ),
         "path_tree",
     )
-    everywhere = tree.agg(F.sum("blocked"), F.sum("decided")).first()
-    base = ((everywhere[0] or 0) + 1) / ((everywhere[1] or 0) + 2)
-    tree = grow(tree.withColumn("template", F.lit("")).withColumn("_prior", F.lit(base)), ["host"], strength)
+    everywhere = tree.agg(F.coalesce(F.sum("decided"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0))).first()
+    hosts = tree.groupBy("host").agg(F.sum("decided").alias("_n"), F.sum("blocked").alias("_k"))
+    hosts = hosts.withColumn("_prior", smoothed(everywhere[1] - F.col("_k"), everywhere[0] - F.col("_n"), F.lit(0.5), 2.0))
+    tree = tree.join(hosts, "host").withColumn("template", F.lit(""))
     for level in range(levels):
-        segment = F.get("_shape", F.lit(level))
-        tree = stored(split(tree.withColumn("_segment", segment), strength), "path_tree")
-    learned = tree.select("host", "_shape", "template", F.col("_prior").alias("blocked_share"))
+        tree = stored(split(tree.withColumn("_segment", F.get("_shape", F.lit(level))), strength), "path_tree")
+    learned = tree.select("host", "_shape", "template", smoothed(F.col("_k"), F.col("_n"), F.col("_prior"), strength).alias("blocked_share"))
     by_rule = F.when(F.col("rule").isin(blocking), F.lit("block")).when(F.col("rule").isNotNull(), F.lit("allow"))
     by_tree = F.when(F.col("blocked_share") > limit, F.lit("block")).otherwise(F.lit("allow"))
     return pages.join(learned, ["host", "_shape"]).withColumn("verdict", F.coalesce(by_rule, by_tree)).drop("_shape")
 
 
-def grow(tree: DataFrame, keys: list[str], strength: float) -> DataFrame:
-    """Replace _prior by the blocked share of each branch, smoothed by what it was."""
-    sums = tree.groupBy(*keys).agg(F.sum("decided").alias("_n"), F.sum("blocked").alias("_k"))
-    share = (F.col("_k") + strength * F.col("_prior")) / (F.col("_n") + strength)
-    return tree.join(sums, keys).withColumn("_prior", share).drop("_n", "_k")
+def smoothed(blocked: Column, decided: Column, prior: Column, strength: float) -> Column:
+    """The share of blocked pages, drawn towards ``prior`` as by ``strength`` more pages."""
+    return (blocked + strength * prior) / (decided + strength)
 
 
 def split(tree: DataFrame, strength: float, certainty: float = 3.0) -> DataFrame:
-    """Add one level: branches that differ from their siblings keep their name, the others share a wildcard."""
+    """Add one level: branches that differ from their siblings keep their name, the others share a wildcard.
+
+    _n and _k count the decided and the blocked pages of a row's template;
+    _prior is the share expected from all others. Paths that end here and
+    branches without a decided page stay with the template above.
+    """
     here = ["host", "template"]
-    siblings = tree.groupBy(*here).agg(F.try_divide(F.sum("blocked"), F.sum("decided")).alias("_all"))
-    branches = tree.where("_segment is not null").groupBy(*here, "_segment").agg(F.sum("decided").alias("_n"), F.sum("blocked").alias("_k"))
-    chance = F.sqrt(F.try_divide(F.col("_all") * (1 - F.col("_all")), F.col("_n")))
-    apart = F.abs(F.try_divide("_k", "_n") - F.col("_all")) > certainty * chance
-    own = branches.join(siblings, here).where(apart).select(*here, "_segment", F.lit(True).alias("_own"))
-    name = F.when(F.col("_own"), F.col("_segment")).otherwise(F.lit(_WILDCARD))
-    below = F.when(F.col("_segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name))
-    named = tree.join(own, [*here, "_segment"], "left").withColumn("template", below).drop("_own", "_segment")
-    return grow(named, here, strength)
+    share = F.col("_k") / F.col("_n")
+    apart = F.abs(F.col("_blocked") / F.col("_decided") - share) > certainty * F.sqrt(share * (1 - share) / F.col("_decided"))
+    branches = (
+        tree.where("_segment is not null")
+        .groupBy(*here, "_segment", "_n", "_k", "_prior")
+        .agg(F.sum("decided").alias("_decided"), F.sum("blocked").alias("_blocked"))
+        .where("_decided > 0")
+        .withColumn("_name", F.when(apart, F.col("_segment")).otherwise(F.lit(_WILDCARD)))
+    )
+    others = smoothed(F.col("_k") - F.col("_blocked"), F.col("_n") - F.col("_decided"), F.col("_prior"), strength)
+    below = (
+        branches.groupBy(*here, "_name", "_n", "_k", "_prior")
+        .agg(F.sum("_decided").alias("_decided"), F.sum("_blocked").alias("_blocked"))
+        .select(*here, "_name", F.struct(F.col("_decided").alias("_n"), F.col("_blocked").alias("_k"), others.alias("_prior")).alias("_below"))
+    )
+    named = branches.select(*here, "_segment", "_name").join(below, [*here, "_name"])
+    moved = {c: F.coalesce(F.col(f"_below.{c}"), F.col(c)) for c in ("_n", "_k", "_prior")}
+    moved["template"] = F.concat("template", F.coalesce(F.concat(F.lit("/"), "_name"), F.lit("")))
+    return tree.join(named, [*here, "_segment"], "left").withColumns(moved).drop("_below", "_name", "_segment")
 
 
 #: What a caller without rules of its own starts from.
