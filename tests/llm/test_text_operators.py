@@ -183,6 +183,14 @@ def test_each_decided_page_counts_once(spark):
     assert [rows[k]["verdict"] for k in (99, len(rows) - 1)] == ["allow", "allow"]
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    urls = [f"http://a.com/a/b/c/d/e/{part}/{k}" for part in ("bad", "good") for k in "abcdefghijklmnopqrstuvwxyz"]
+    pages = spark.createDataFrame([(k, u + end) for k, u in enumerate(urls) for end in ("/x", "/y")], "page_id long, url string")
+    rules = [url_filter.Rule(v, "a.com", f"/a/b/c/d/e/{part}/{k}/x") for v, part in (("block", "bad"), ("allow", "good")) for k in "abcdefghijklmnopqrstuvwxyz"]
+    judged = url_filter.judge_urls(pages, rules).where("rule is null")
+    assert {tuple(r) for r in judged.select(F.col("url").contains("/bad/"), "verdict").collect()} == {(True, "block"), (False, "allow")}
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     records = [(f, o * 10, f"r{f}{o}".encode()) for f in range(3) for o in range(200)]
     damaged = [r for r in records if r[:2] != (1, 50)] + [(2, 5, b"new")]

@@ -21,6 +21,7 @@ from visitlake.session import job, stored
 from visitlake.sources.tables import read_table
 
 _WILDCARD = "*"
+_DIVIDED = "_k > 0 and _k < _n"  # the decided pages of a template disagree, so that its branches can differ
 
 
 @dataclass(frozen=True)
@@ -53,15 +54,15 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def path_shape(path: Column, levels: int) -> Column:
-    """The first segments of a path, with numbers, codes and long names as wildcards."""
-    segments = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, levels)
+def path_shape(path: Column) -> Column:
+    """The segments of a path, with numbers, codes and long names as wildcards."""
+    segments = F.filter(F.split(path, "/"), lambda s: s != "")
     varies = lambda s: s.rlike("[0-9]") | (F.length(s) > 30)
     return F.transform(segments, lambda s: F.when(varies(s), F.lit(_WILDCARD)).otherwise(s))
 
 
 def judge_urls(
-    pages: DataFrame, rules: list[Rule], url_col: str = "url", levels: int = 4, strength: float = 5.0, limit: float = 0.5
+    pages: DataFrame, rules: list[Rule], url_col: str = "url", strength: float = 5.0, limit: float = 0.5
 ) -> DataFrame:
     """Add host, path, rule, template, blocked_share and verdict to every page.
 
@@ -78,7 +79,7 @@ def judge_urls(
         *(F.when(r.fits(host, path), F.lit(r.name)) for r in sorted(rules, key=lambda r: -len(r.name))), F.lit(None).cast("string")
     )
     blocking = [r.name for r in rules if r.verdict == "block"]
-    pages = pages.withColumn("rule", decided).withColumn("_shape", path_shape(path, levels))
+    pages = pages.withColumn("rule", decided).withColumn("_shape", path_shape(path))
     tree = stored(
         pages.groupBy("host", "_shape").agg(
             F.count("rule").alias("decided"), F.count(F.when(F.col("rule").isin(blocking), 1)).alias("blocked")
@@ -89,8 +90,10 @@ def judge_urls(
     hosts = tree.groupBy("host").agg(F.sum("decided").alias("_n"), F.sum("blocked").alias("_k"))
     hosts = hosts.withColumn("_prior", smoothed(everywhere[1] - F.col("_k"), everywhere[0] - F.col("_n"), F.lit(0.5), 2.0))
     tree = tree.join(hosts, "host").withColumn("template", F.lit(""))
-    for level in range(levels):
+    level = 0
+    while not tree.where(_DIVIDED).where((F.col("decided") > 0) & (F.size("_shape") > level)).isEmpty():
         tree = stored(split(tree.withColumn("_segment", F.get("_shape", F.lit(level))), strength), "path_tree")
+        level += 1
     learned = tree.select("host", "_shape", "template", smoothed(F.col("_k"), F.col("_n"), F.col("_prior"), strength).alias("blocked_share"))
     by_rule = F.when(F.col("rule").isin(blocking), F.lit("block")).when(F.col("rule").isNotNull(), F.lit("allow"))
     by_tree = F.when(F.col("blocked_share") > limit, F.lit("block")).otherwise(F.lit("allow"))
@@ -106,14 +109,15 @@ def split(tree: DataFrame, strength: float, certainty: float = 3.0) -> DataFrame
     """Add one level: branches that differ from their siblings keep their name, the others share a wildcard.
 
     _n and _k count the decided and the blocked pages of a row's template;
-    _prior is the share expected from all others. Paths that end here and
-    branches without a decided page stay with the template above.
+    _prior is the share expected from all others. Paths that end here, branches
+    without a decided page and templates whose decided pages agree stay as they are.
     """
     here = ["host", "template"]
     share = F.col("_k") / F.col("_n")
     apart = F.abs(F.col("_blocked") / F.col("_decided") - share) > certainty * F.sqrt(share * (1 - share) / F.col("_decided"))
     branches = (
-        tree.where("_segment is not null")
+        tree.where(_DIVIDED)
+        .where("_segment is not null")
         .groupBy(*here, "_segment", "_n", "_k", "_prior")
         .agg(F.sum("decided").alias("_decided"), F.sum("blocked").alias("_blocked"))
         .where("_decided > 0")
