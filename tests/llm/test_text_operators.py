@@ -149,6 +149,27 @@ def test_maximal_passages_on_a_worked_example():
     assert toxicity.maximal_passages(scores) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+def test_passages_of_words_seen_before_are_found():
+    model = toxicity.ToxicityModel({b"aa": 4.0, b"bb": 3.0, b"cc": 5.0}, -0.1)
+    gap = " x" * 90
+    [(_, passages, _)] = model.judge([f"aa{gap} bb{gap} cc{gap} aa bb cc aa{gap} bb bb"])
+    assert [(a, b, round(s, 6)) for a, b, s in passages] == [(0, 1, 4), (91, 92, 3), (182, 183, 5), (273, 277, 12), (367, 369, 3)]
+
+
+def test_repeats_within_a_passage_count_once():
+    draw = random.Random(3)
+    for _ in range(300):
+        worth = {b"a": 2.0, b"b": 3.5, b"c": 1.0, b"d": -1.5, b"e": -0.5}
+        words = draw.choices(list(worth), k=draw.randrange(1, 14))
+        parts = [words[i:j] for i in range(len(words)) for j in range(i + 1, len(words) + 1)]
+        value = lambda part: sum(worth[w] if worth[w] < 0 or w not in part[:k] else -0.5 for k, w in enumerate(part))
+        scores = np.array([worth[w] for w in words])
+        for a, b, _ in toxicity.maximal_passages(scores):
+            inside = [words[i:j] for i in range(a, b) for j in range(i + 1, b + 1)]
+            assert toxicity.score_without_repeats(words[a:b], scores[a:b], -0.5) == pytest.approx(max(map(value, inside)))
+        assert max((toxicity.score_without_repeats(words[a:b], scores[a:b], -0.5) for a, b, _ in toxicity.maximal_passages(scores)), default=0) == pytest.approx(max(0, *map(value, parts)))
+
+
 def test_toxicity_finds_a_new_inflection(spark):
     bad = [f"{made_up(40, k)} grumblax{k % 9} {made_up(40, k + 999)}" for k in range(150)]  # an invented insult
     docs = texts(spark, *bad, *(made_up(80, 5000 + k) for k in range(600)))

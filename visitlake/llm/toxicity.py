@@ -4,7 +4,9 @@ Every word has a log-odds score: how much likelier it is in toxic than in
 other labelled documents. Words share evidence through their stems: the share
 of toxic documents with a stem is the Dirichlet prior of the longer stems and
 words below it, so rare and new inflections are judged by what is known of the
-stem. A linear-time scan finds all maximal scoring passages of a document.
+stem. A linear-time scan finds all maximal scoring passages of a document. A
+word repeated within a passage is no further evidence there, but it counts anew
+in every other passage.
 
 Long documents reach higher scores by chance alone. Passages are therefore
 measured against the extreme-value law of clean text, under which the expected
@@ -63,6 +65,24 @@ def maximal_passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(first, last, after - before) for first, last, before, after in runs]
 
 
+def score_without_repeats(words: list[bytes], scores: np.ndarray, neutral: float) -> float:
+    """The highest score of any part of a passage in which each word speaks for it once and is neutral when repeated."""
+    speaking = np.flatnonzero(scores > 0).tolist()
+    total = np.concatenate(([0.0], np.cumsum(scores)))
+    if len({words[at] for at in speaking}) == len(speaking):
+        return float(total[-1])
+    best, end, last = 0.0, 0, {}
+    starts, sums = np.zeros(0, np.int64), np.zeros(0)  # of the parts that end here and can still become the best
+    for at in speaking:
+        fresh = starts > last.get(words[at], -1)
+        sums = np.append(sums + (total[at] - total[end]) + np.where(fresh, scores[at], neutral), scores[at])
+        starts = np.append(starts, at)
+        later = np.maximum.accumulate(np.append(sums, 0.0)[::-1])[::-1][1:]
+        starts, sums = starts[sums > later], sums[sums > later]  # a later start that is as good stays as good
+        best, end, last[words[at]] = max(best, float(sums[0])), at + 1, at
+    return best
+
+
 class WordScores(dict):
     """Scores of words, filled in as they are asked for."""
 
@@ -104,12 +124,7 @@ class ToxicityModel:
         for text in texts:
             words = alphanumeric_words(text)
             each = np.fromiter(map(scores.__getitem__, words), np.float64, len(words))
-            seen: set[bytes] = set()
-            for at in np.flatnonzero(each != self.other).tolist():  # a repeated word is no further evidence
-                if words[at] in seen:
-                    each[at] = self.other
-                seen.add(words[at])
-            passages = maximal_passages(each)
+            passages = [(a, b, score_without_repeats(words[a:b], each[a:b], self.other)) for a, b, _ in maximal_passages(each)]
             yield len(words), passages, self.excess(len(words), passages)
 
 
