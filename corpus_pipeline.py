@@ -27,6 +27,16 @@ def _as_one_column(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as one column beside a key that no other row has, in the order of the ids, rows without one last.
+
+    Written, as the key would differ each time it is computed.
+    """
+    doc_id = F.col("document.doc_id")
+    key = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.monotonically_increasing_id().alias("row"))
+    return stored(_as_one_column(docs).withColumn("key", key), "keyed_documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose probability of being toxic is below 0.7, learned from the labelled ones that are not held out."""
     labels = read_table(spark, folder, "labels").where(~toxicity.held_out())
@@ -36,14 +46,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with the same text, white space aside."""
-    marked = exact_dedup.mark_copies(_as_one_column(docs), "document.doc_id", "document.text")
+    marked = exact_dedup.mark_copies(_keyed(docs), "key", "document.text")
     return marked.where("kept").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _keyed(docs).withColumn("row", F.col("key.row"))
+    groups = simhash.near_duplicates(rows, "key", "document.text", shingle_words=3, distance=2)
+    return rows.join(groups.where("key.row = component_id.row").select("key.row"), "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

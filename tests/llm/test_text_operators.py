@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from visitlake.llm import (
     decontaminate,
     exact_dedup,
@@ -61,6 +62,15 @@ def test_exact_copies_split_groups_whose_hashes_collide(spark):
     assert got == {0: 2, 1: 1, 2: 2, 3: 3}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_one_row_of_each_group_stays_whatever_its_id(spark, stage):
+    a, b, c, d = (made_up(200, k, 5000) for k in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (None, d), (7, d), (9, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in stage(spark, docs, "").collect()]
+    assert sorted(kept, key=lambda r: r[1]) == sorted([(1, a), (None, b), (None, c), (7, d)], key=lambda r: r[1])
+
+
 def test_near_links_connect_all_fingerprints_within_two_bits(spark):
     rng = random.Random(3)
     prints = {rng.getrandbits(63) for _ in range(50)}
