@@ -256,6 +256,12 @@ def test_language_model_equals_direct_counts(spark, order):
         assert got[k]["n_tokens"] == len(own) - 1 and got[k]["train_tokens"] == total
 
 
+def test_language_model_looks_back_two_words(spark):
+    docs = texts(spark, *["a b c", "x b d"] * 50, "a b c", "a b d")
+    seen, new = language_model.score_texts(docs, F.col("doc_id") < 100).where("doc_id >= 100").orderBy("doc_id").collect()
+    assert seen["score"] > new["score"] + 0.1
+
+
 def operators(spark):
     items = spark.createDataFrame([("a", "same text here twice")], "item_id string, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

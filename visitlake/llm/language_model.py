@@ -142,7 +142,7 @@ class Trie:
 
 
 def score_texts(
-    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2, mass: float = 100.0, chunk_bytes: int = 16 << 20
+    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 3, mass: float = 100.0, chunk_bytes: int = 16 << 20
 ) -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
@@ -234,7 +234,7 @@ def score_texts(
 
 @job
 def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's probability under a word-pair model of the four fifths of documents that are not held out."""
+    """Every document's probability, each word after the two before it, under a model of the four fifths of documents that are not held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     scored = score_texts(read_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
