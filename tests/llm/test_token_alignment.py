@@ -6,7 +6,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from visitlake.llm.token_alignment import _letters, align_tokens, aligned, galloped, tokenise_twice
+from visitlake.llm.token_alignment import align_tokens, aligned, galloped, tokenise_twice
+from visitlake.llm.vocabularies import byte_encoding, byte_letters, encode_whole
 from visitlake.session import stored
 
 SUMS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
@@ -21,7 +22,7 @@ def by_hand(text, files):
     """Groups and linked ids, found by comparing each A token with each B token."""
     a, b = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
     a.encode_special_tokens = True
-    letters = _letters()
+    letters = byte_letters()
     ids_a, ids_b = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text)
     ends_a = np.cumsum([len(bytes(letters[c] for c in a.id_to_token(i))) for i in ids_a]).tolist()
     ends_b = np.cumsum([1 if b.is_byte(i) else len(b.id_to_piece(i).replace("▁", " ").encode()) for i in ids_b]).tolist()
@@ -79,6 +80,13 @@ def test_alignment_is_symmetric():
     assert turned[0][:, ::-1].tolist() == groups.tolist() and sorted(turned[1][:, ::-1].tolist()) == links.tolist()
 
 
+def test_very_long_white_space_is_cut_as_in_the_vocabulary_file(files):
+    whole, (encoding, _) = Tokenizer.from_file(files[0]), byte_encoding(files[0])
+    for text in ("a" + " " * 30_000 + "b", "a" + " " * 10_001, " " * 10_001 + "\n\nb", "a" + " " * 10_000 + "b c"):
+        assert encode_whole(encoding, text) == whole.encode(text, add_special_tokens=False).ids
+    assert sum(map(len, encoding.decode_tokens_bytes(encode_whole(encoding, "a" + " " * 2_000_000 + "b")))) == 2_000_002
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs, files):
     assert align_tokens(tokenise_twice(odd_docs, *files), *files).count() == odd_docs.count()
     empty = align_tokens(tokenise_twice(no_docs, *files), *files)

@@ -22,7 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+
+from visitlake.llm.vocabularies import byte_encoding, encode_whole
 
 _BATCH = 200
 
@@ -77,13 +78,24 @@ class ChatTemplate:
         return [(self.unescape(role[len(self.head) :]), self.unescape(text)) for role, text in turns]
 
 
+class ChatEncoder:
+    """A byte-level vocabulary with the template's marks added; strings of its own special tokens stay ordinary text."""
+
+    def __init__(self, path: str, template: ChatTemplate):
+        self.encoding, self.lengths = byte_encoding(path, (template.head, template.body, template.end))
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the text's tokens, and the first character and one past the last that each covers."""
+        ids = np.array(encode_whole(self.encoding, text), np.int32)
+        ends = np.cumsum(self.lengths[ids])
+        characters = np.cumsum((np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80)  # continuation bytes begin none
+        return ids, characters[ends - self.lengths[ids]] - 1, characters[ends - 1]
+
+
 @functools.cache
-def chat_tokenizer(path: str, template: ChatTemplate) -> Tokenizer:
-    """The vocabulary with the template's marks added; strings of its own special tokens stay ordinary text."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    tokenizer.add_tokens([AddedToken(m, normalized=False) for m in (template.head, template.body, template.end)])
-    return tokenizer
+def chat_encoder(path: str, template: ChatTemplate) -> ChatEncoder:
+    """The encoder of this worker process, kept between its tasks."""
+    return ChatEncoder(path, template)
 
 
 def tokens_in(spans: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -132,19 +144,17 @@ def format_conversations(
     whole = turns.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct(F.col(turn_col).alias("turn"), *text))).alias("turns"))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chat_tokenizer(tokenizer, template)
+        encoder = chat_encoder(tokenizer, template)
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH):
                 part = batch.slice(at, _BATCH)
                 told = [[(t["role"], t["text"]) for t in turns] for turns in part.column(1).to_pylist()]
                 texts, spans = zip(*map(template.render, told))
                 ids, starts, ends, loss = [], [], [], []
-                for turns, span, found in zip(told, spans, encoder.encode_batch(texts, add_special_tokens=False)):
-                    offsets = np.array(found.offsets, np.int32)
+                for turns, text, span in zip(told, texts, spans):
+                    for column, values in zip((ids, starts, ends), encoder.encode(text)):
+                        column.append(values)
                     wanted = np.array([role in loss_roles for role, _ in turns], bool)
-                    ids.append(np.array(found.ids, np.int32))
-                    starts.append(offsets[:, 0])
-                    ends.append(offsets[:, 1])
                     loss.append(tokens_in(span[wanted], starts[-1], ends[-1]))
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -14,24 +14,21 @@ all documents is counted from there and then looked up for each document.
 from __future__ import annotations
 
 import functools
-import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from visitlake.llm.vocabularies import byte_encoding, encode_whole
 from visitlake.session import job, stored
 from visitlake.sources.tables import read_table
 
-#: How byte-level vocabularies of this kind cut a text before they merge bytes.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ROWS = 500
 _STRETCH = 1024
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -77,27 +74,14 @@ def aligned(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (groups[:, ::-1], links[:, ::-1]) if turned else (groups, links)
 
 
-def _letters() -> dict[str, int]:
-    """Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others as the letters from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
-
-
 class TwoVocabularies:
     """Encoders and the bytes of each token of a byte-level vocabulary (A) and a piece vocabulary with byte fallback (B)."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        with open(byte_file, encoding="utf-8") as file:
-            model = json.load(file)
-        letters, special = _letters(), {t["content"] for t in model["added_tokens"]}
-        ranks = {bytes(map(letters.get, t)): i for t, i in model["model"]["vocab"].items() if t not in special}
-        self.a = tiktoken.Encoding("a", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a, self.a_lengths = byte_encoding(byte_file)
         self.b = SentencePieceProcessor(model_file=piece_file)
         pieces = [(k, self.b.id_to_piece(k)) for k in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode() for k, p in pieces]
-        self.a_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.a_lengths[[*ranks.values()]] = [*map(len, ranks)]
         self.b_lengths = np.array([*map(len, self.b_bytes)])
         most = max(len(self.a_lengths), len(self.b_lengths))
         self.kind = np.dtype("<u2" if most <= 1 << 16 else "<u4")
@@ -107,7 +91,7 @@ class TwoVocabularies:
         """Ids of both vocabularies for a space and the text, as numbers of type ``kind``; none where they spell something else."""
         for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
             spaced = f" {text}".encode()
-            a = self.a.encode_ordinary(f" {text}") if text else []
+            a = encode_whole(self.a, f" {text}") if text else []
             if a and self.a.decode_bytes(a) == spaced == b"".join(map(self.b_bytes.__getitem__, b)):
                 yield np.array(a, self.kind).tobytes(), np.array(b, self.kind).tobytes()
             else:
