@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.functions import measures as M
@@ -15,22 +15,20 @@ from visitlake.session import job
 from visitlake.sources.tables import read_table
 
 
-def staffing_capacity(caregivers: DataFrame, carelogs: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Contracted against scheduled hours per agency and week, with open shifts.
+def contracted_time(contracts: DataFrame, weeks: DataFrame) -> DataFrame:
+    """(caregiver_id, week_start, contracted_us) for each of the given ``week_start`` that a contract covers.
 
-    A caregiver's capacity in a week comes from the contract valid on its
-    Monday; of several, the one that began last. Visits of the placeholder
-    caregiver 'Open Shift' are open: they count for the visit's own agency.
+    The contract valid on the week's Monday counts; of several, the one that
+    began last, then the largest contract_no. Missing and negative times are 0.
     """
-    weeks = carelogs.where("start_datetime IS NOT NULL").select(M.week_start().alias("week_start")).distinct()
-    # Each contract is laid out over its own Mondays, within the weeks that have visits.
+    # Each contract is laid out over its own Mondays, within the span of the weeks asked for.
     span = weeks.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi")).first()
     if span.lo is None:
         span = (dt.datetime(1970, 1, 5), dt.datetime(1970, 1, 5))
     lo, hi = (M.instant(d).cast("date") for d in span)
     began = F.greatest(F.date_add(M.week_start(F.date_sub("valid_from", 1)).cast("date"), 7), lo)
     ended = F.least(F.coalesce("valid_to", hi), hi)
-    capacity = (
+    return (
         contracts.where("valid_from IS NOT NULL")
         .select("caregiver_id", "valid_from", "contract_no", "weekly_minutes", began.alias("b"), ended.alias("e"))
         .where("b <= e")
@@ -42,19 +40,38 @@ def staffing_capacity(caregivers: DataFrame, carelogs: DataFrame, contracts: Dat
         .select(
             "caregiver_id",
             "week_start",
-            F.lit(None).cast("string").alias("visit_agency"),
-            (F.greatest(F.coalesce("minutes", F.lit(0)), F.lit(0)).cast("long") * F.lit(M.US_PER_MINUTE)).alias("capacity"),
-            F.lit(0).cast("decimal(28,0)").alias("scheduled"),
+            (F.greatest(F.coalesce("minutes", F.lit(0)), F.lit(0)).cast("long") * F.lit(M.US_PER_MINUTE)).alias("contracted_us"),
         )
     )
+
+
+def is_placeholder() -> Column:
+    """Whether a profile is the placeholder caregiver that open shifts are booked to."""
+    return F.coalesce((F.col("first_name") == "Open") & (F.col("last_name") == "Shift"), F.lit(False))
+
+
+def staffing_capacity(caregivers: DataFrame, carelogs: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Contracted against scheduled hours per agency and week, with open shifts.
+
+    A caregiver's capacity in a week comes from the contract valid on its
+    Monday; of several, the one that began last. Visits of the placeholder
+    caregiver 'Open Shift' are open: they count for the visit's own agency.
+    """
+    weeks = carelogs.where("start_datetime IS NOT NULL").select(M.week_start().alias("week_start")).distinct()
+    capacity = contracted_time(contracts, weeks).select(
+        "caregiver_id",
+        "week_start",
+        F.lit(None).cast("string").alias("visit_agency"),
+        F.col("contracted_us").alias("capacity"),
+        F.lit(0).cast("decimal(28,0)").alias("scheduled"),
+    )
     load = (
         carelogs.where(~M.is_cancelled() & (M.scheduled_us() > 0))
         .groupBy("caregiver_id", M.week_start().alias("week_start"), F.col("agency_id").alias("visit_agency"))
         .agg(M.exact_sum(M.scheduled_us()).alias("scheduled"))
         .withColumn("capacity", F.lit(0).cast("long"))
     )
-    is_open = F.coalesce((F.col("first_name") == "Open") & (F.col("last_name") == "Shift"), F.lit(False))
-    people = caregivers.select("caregiver_id", "agency_id", is_open.alias("open")).distinct()
+    people = caregivers.select("caregiver_id", "agency_id", is_placeholder().alias("open")).distinct()
     weekly = (
         capacity.unionByName(load)
         .join(people, "caregiver_id")
