@@ -67,6 +67,31 @@ def connected_components(links: DataFrame, node: str = "node", key: str = "key")
     )
 
 
+def with_marked_descendants(nodes: DataFrame, id_col: str, parent_col: str, marked_col: str) -> DataFrame:
+    """Ids of the nodes that are marked or from which a marked node descends over any number of parent references.
+
+    A reference that names no node leads nowhere; on a cycle every node
+    descends from every other. Each round doubles the distance that marks
+    travel, so the number of rounds grows with the logarithm of the longest
+    chain, and only nodes that have a parent or are one take part.
+    """
+    refs = nodes.where(F.col(parent_col).isNotNull()).select(F.col(id_col).alias("node"), F.col(parent_col).alias("up"))
+    marked = nodes.where(marked_col).select(F.col(id_col).alias("node"))
+    refs = stored(refs.join(nodes.select(F.col(id_col).alias("up")).distinct(), "up", "left_semi").select("node", "up"), "references")
+    linked = refs.select("node").union(refs.select("up")).distinct()
+    reached = stored(marked.join(linked, "node", "left_semi").distinct(), "marked")
+    before = reached.count()
+    while before:
+        reached = stored(reached.union(reached.join(refs, "node").select("up")).distinct(), "marked")
+        now = reached.count()
+        if now == before:
+            break
+        before = now
+        further = refs.select(F.col("node").alias("up"), F.col("up").alias("next"))
+        refs = stored(refs.join(further, "up").select("node", F.col("next").alias("up")).distinct(), "references")
+    return marked.union(reached).distinct().withColumnRenamed("node", id_col)
+
+
 def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 10_000) -> DataFrame:
     """Follow parent references from every node that has one, to the end of its chain.
 

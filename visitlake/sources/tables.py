@@ -71,10 +71,10 @@ def read_managed(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def begin_append(df: DataFrame, path: str) -> str:
-    """Write an append's rows into a hidden staging folder of the table."""
+def begin_append(df: DataFrame, path: str, *folders_by: str) -> str:
+    """Write an append's rows into a hidden staging folder of the table, in sub-folders by the columns named."""
     staging = f"{path}/_staging-{uuid.uuid4().hex}"
-    df.write.parquet(staging)
+    df.write.partitionBy(*folders_by).parquet(staging)
     return staging
 
 
@@ -114,3 +114,32 @@ def replace_folder_atomic(df: DataFrame, path: str) -> None:
     if path_exists(spark, path):
         _rename(spark, path, f"{parent}/_old-{tag}")
     _rename(spark, staging, path)
+
+
+def replace_rows(df: DataFrame, path: str) -> None:
+    """Make ``df`` the whole content of the managed table at ``path``, which it may read from.
+
+    The new rows are written in full before the table's folder is moved aside
+    and the new one renamed into its place. A stop in between leaves the table
+    missing, never incomplete; ``finish_replace`` then completes the exchange.
+    """
+    spark = df.sparkSession
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    tag = uuid.uuid4().hex[:12]
+    df.write.parquet(f"{parent}/_write-{name}-{tag}/seg-{tag}")
+    _rename(spark, f"{parent}/_write-{name}-{tag}", f"{parent}/_next-{name}-{tag}")
+    _rename(spark, path, f"{parent}/_last-{name}-{tag}")
+    _rename(spark, f"{parent}/_next-{name}-{tag}", path)
+
+
+def finish_replace(spark: SparkSession, path: str) -> None:
+    """Complete an exchange of the table's rows that was stopped between its two renames."""
+    if path_exists(spark, path):
+        return
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    fs, pattern, _ = _jvm_fs(spark, f"{parent}/_last-{name}-*")
+    for last in fs.globStatus(pattern) or []:
+        waiting = f"{parent}/_next-{last.getPath().getName().removeprefix('_last-')}"
+        if path_exists(spark, waiting):
+            _rename(spark, waiting, path)
+            return
