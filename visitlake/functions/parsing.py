@@ -59,6 +59,21 @@ def parse_int(c: Column, zero_means_missing: bool = False) -> tuple[Column, Colu
     return F.when(~absent, value), invalid
 
 
+def day_first_as_iso(c: Column) -> Column:
+    """``DD/MM/YYYY HH:MM`` as ``YYYY-MM-DD HH:MM``; any other text unchanged."""
+    iso = F.concat_ws("-", F.substring(c, 7, 4), F.substring(c, 4, 2), F.concat(F.substring(c, 1, 2), F.substring(c, 11, 6)))
+    return F.when(c.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z"), iso).otherwise(c)
+
+
+def from_local(wall_clock: Column, zone: str) -> Column:
+    """UTC time of a wall-clock time in ``zone``.
+
+    A time that a clock change skips or repeats takes the offset in force
+    before the change.
+    """
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), wall_clock)
+
+
 def instant_parts(c: Column) -> dict[str, Column]:
     """First stage of instant parsing: shape check, text without offset, offset minutes.
 

@@ -62,9 +62,15 @@ def spread(df: DataFrame, bytes_per_task: int = 1 << 20) -> DataFrame:
     return df
 
 
-def typed_export(raw: DataFrame, spec: TableSpec, lenient: bool = False) -> DataFrame:
+def typed_export(
+    raw: DataFrame, spec: TableSpec, lenient: bool = False, zone: str | None = None, day_first: bool = False
+) -> DataFrame:
     """Typed columns of an export plus flags, raw text and export position.
 
+    Date-times without an offset are UTC, or wall-clock times of ``zone``;
+    dates without a time are midnight UTC either way. ``day_first`` also
+    accepts ``DD/MM/YYYY HH:MM``.
+
     Added columns: ``_blank`` (all fields blank), ``_bad_<col>`` per date and
     integer column, ``_raw_<col>`` per export column, ``bad_integer``,
     ``_invalid_field`` / ``_invalid_value`` (first invalid date in header
@@ -80,14 +86,18 @@ def typed_export(raw: DataFrame, spec: TableSpec, lenient: bool = False) -> Data
     meta = [F.col(m) for m in EXPORT_META]
     stage1 = [F.col(c) for c in spec.header]
     for c in dates:
-        parts = P.instant_parts(F.col(c))
+        text = P.day_first_as_iso(F.col(c)) if day_first else F.col(c)
+        parts = P.instant_parts(text)
         stage1 += [parts[k].alias(f"_{k}_{c}") for k in ("missing", "ok", "core", "offset")]
+        if zone:  # a time, with neither Z nor an offset cut off
+            stage1.append(((F.length(text) >= 16) & (parts["core"] == text)).alias(f"_local_{c}"))
     parts_df = _stage(spread(raw).select(*stage1, *meta, is_blank_record(spec).alias("_blank")), f"{spec.name}_parts")
     stage2 = [F.col(c) for c in spec.header] + [F.col(f"_missing_{c}") for c in dates]
     for c in dates:
-        stage2.append(
-            P.instant_from_parts(F.col(f"_ok_{c}"), F.col(f"_core_{c}"), F.col(f"_offset_{c}")).alias(f"_ts_{c}")
-        )
+        ts = P.instant_from_parts(F.col(f"_ok_{c}"), F.col(f"_core_{c}"), F.col(f"_offset_{c}"))
+        if zone:
+            ts = F.when(F.col(f"_local_{c}"), P.from_local(ts, zone)).otherwise(ts)
+        stage2.append(ts.alias(f"_ts_{c}"))
     parsed_df = _stage(parts_df.select(*stage2, *meta, "_blank"), f"{spec.name}_parsed")
     typed, flags = [], []
     for name, dtype, rule in spec.columns:
@@ -137,9 +147,9 @@ def strict_kept(typed: DataFrame, spec: TableSpec) -> DataFrame:
     return typed.where(~F.col("_blank") & F.col("_invalid_field").isNull() & ~missing_schedule(spec))
 
 
-def clean(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Strictly cleaned export: typed columns, ``bad_integer`` and export metadata."""
-    return strict_kept(typed_export(raw, spec), spec).select(*spec.names, "bad_integer", *EXPORT_META)
+def clean(raw: DataFrame, spec: TableSpec, zone: str | None = None, day_first: bool = False) -> DataFrame:
+    """Strictly cleaned export: typed columns, ``bad_integer`` and export metadata; options as in ``typed_export``."""
+    return strict_kept(typed_export(raw, spec, zone=zone, day_first=day_first), spec).select(*spec.names, "bad_integer", *EXPORT_META)
 
 
 def clean_caregivers(caregivers_csv: DataFrame) -> DataFrame:
@@ -360,6 +370,12 @@ def clean_caregivers_job(spark, folder: str) -> DataFrame:
     return clean_caregivers(*_read(spark, folder, "caregivers_csv"))
 
 
+@job
+def clean_local_exports_job(spark, folder: str, zone: str = "America/New_York") -> DataFrame:
+    """Cleaned visit exports of a system that writes local times, some of them with the day first."""
+    return clean(*_read(spark, folder, "carelogs_csv"), CARELOGS, zone=zone, day_first=True)
+
+
 @job
 def clean_carelogs_job(spark, folder: str) -> DataFrame:
     return clean_carelogs(*_read(spark, folder, "carelogs_csv"))
