@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.functions import measures as M
+from visitlake.operators.as_of import as_of_join
 from visitlake.operators.sequences import following, running
 from visitlake.session import job
 from visitlake.sources.tables import read_table
@@ -204,6 +205,21 @@ def overlapping_clocked_visits(carelogs: DataFrame) -> DataFrame:
     )
 
 
+def visits_by_status_at_time(carelogs: DataFrame, caregivers: DataFrame, history: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """The status of each visit's caregiver when the visit began, and today's.
+
+    ``history`` holds status versions by profile_id, as ``caregiver_status_history``
+    gives them: those of a stored profile reach back without a beginning. Both
+    are NULL for visits of a caregiver who isn't stored.
+    """
+    profiles = caregivers.groupBy("caregiver_id").agg(F.min("profile_id").alias("profile_id"))
+    today = history.where("is_current").select("profile_id", F.col("status").alias("status_now"))
+    versions = history.join(profiles, "profile_id").join(today, "profile_id")
+    versions = versions.select("caregiver_id", "valid_from", "valid_to", F.col("status").alias("status_then"), "status_now")
+    visits = carelogs.select("carelog_id", "caregiver_id", "start_datetime")
+    return as_of_join(visits, versions, "caregiver_id", "start_datetime", ["status_then", "status_now"], hot_rows).drop("start_datetime")
+
+
 @job
 def caregiver_shift_sessions_job(spark, folder: str) -> DataFrame:
     return caregiver_shift_sessions(read_table(spark, folder, "carelogs"))
