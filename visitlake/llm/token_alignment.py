@@ -29,7 +29,7 @@ from visitlake.llm.vocabularies import byte_encoding, encode_whole
 from visitlake.session import job, stored
 from visitlake.sources.tables import read_table
 
-_ROWS = 500
+_ROWS = 250
 _STRETCH = 1024
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _SUMS = ("n_best", "count_sum")
@@ -117,8 +117,9 @@ def tokenise_twice(docs: DataFrame, byte_file: str, piece_file: str, text_col: s
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         both = two_vocabularies(byte_file, piece_file)
         for batch in batches:
-            found = [ids for k in range(0, len(batch), _ROWS) for ids in both.encode(batch.iloc[k : k + _ROWS].tolist())]
-            yield pd.DataFrame(found, columns=["ids_a", "ids_b"], dtype=object)
+            for at in range(0, max(1, len(batch)), _ROWS):  # small results, one after the other
+                found = both.encode(batch.iloc[at : at + _ROWS].tolist())
+                yield pd.DataFrame(found, columns=["ids_a", "ids_b"], dtype=object)
 
     docs = docs.drop("ids_a", "ids_b").withColumn("_ids", encode(F.col(text_col)))
     return docs.select("*", "_ids.*").drop("_ids")
@@ -195,8 +196,7 @@ def _scorer(byte_file: str, piece_file: str, block: Broadcast):
         both = two_vocabularies(byte_file, piece_file)
         known, times, best = block.value
         for ids_a, ids_b in batches:
-            parts = [pd.DataFrame({c: [] for c in (*_COUNTS, *_SUMS, "groups")})]
-            for at in range(0, len(ids_a), _ROWS):
+            for at in range(0, max(1, len(ids_a)), _ROWS):  # small results, one after the other
                 found = _Batch(both, *(ids.iloc[at : at + _ROWS].tolist() for ids in (ids_a, ids_b)))
                 place = np.searchsorted(known, found.links)
                 held = known[place] == found.links
@@ -204,8 +204,7 @@ def _scorer(byte_file: str, piece_file: str, block: Broadcast):
                 columns = dict(zip(_COUNTS, map(_between, ends)))
                 for name, worth in zip(_SUMS, (best, times)):
                     columns[name] = _between(found.ends_links, np.cumsum(worth[place] * held))
-                parts.append(pd.DataFrame(columns | {"groups": found.spelled(both)}))
-            yield pd.concat(parts[1:] or parts)
+                yield pd.DataFrame(columns | {"groups": found.spelled(both)})
 
     return score
 
