@@ -203,3 +203,15 @@ def test_csv_folders_load_into_both_tables(spark, tmp_path):
     assert TB.read_managed(spark, targets.carelogs, CARELOGS.schema).count() == 1
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         etl.load_csv_folders(spark, str(tmp_path / "none"), str(visits), targets, f"{run}/third")
+
+
+def test_rejects_table_is_replaced_by_a_second_run(spark, sf001):
+    from visitlake.plans.cleaning import reject_invalid_rows, reject_invalid_rows_job
+    from visitlake.session import run_folder
+
+    table = f"{run_folder(spark, 'test-rejects')}/rejects"
+    want = reject_invalid_rows(*(spark.read.parquet(f"{sf001}/{t}_csv.parquet") for t in ("caregivers", "carelogs")))
+    for _ in range(2):
+        assert reject_invalid_rows_job(spark, sf001, table).count() == want.count() > 0
+        kept = spark.read.option("recursiveFileLookup", "true").schema(want.schema).parquet(table)
+        assert kept.exceptAll(want).isEmpty() and want.exceptAll(kept).isEmpty()

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from visitlake.functions import parsing as P
 from visitlake.schema import CAREGIVERS, CARELOGS, EXPORT_META, TableSpec
-from visitlake.session import job
+from visitlake.session import job, run_folder
+from visitlake.sources import tables as TB
 
 ORDER = ["exported_at", "source_file", "record_no"]
 
@@ -360,9 +361,7 @@ def check_foreign_key(
 
 
 def _read(spark, folder: str, *names: str) -> list[DataFrame]:
-    from visitlake.sources.tables import read_table
-
-    return [read_table(spark, folder, n) for n in names]
+    return [TB.read_table(spark, folder, n) for n in names]
 
 
 @job
@@ -382,8 +381,17 @@ def clean_carelogs_job(spark, folder: str) -> DataFrame:
 
 
 @job
-def reject_invalid_rows_job(spark, folder: str) -> DataFrame:
-    return reject_invalid_rows(*_read(spark, folder, "caregivers_csv", "carelogs_csv"))
+def reject_invalid_rows_job(spark, folder: str, output: str | None = None) -> DataFrame:
+    """Write the records that strict cleaning drops as the rejects table at ``output``, in place of an earlier one.
+
+    Without ``output``, the table is a new one below the checkpoint folder.
+    """
+    rejects = reject_invalid_rows(*_read(spark, folder, "caregivers_csv", "carelogs_csv"))
+    table = output or f"{run_folder(spark, 'rejected_rows')}/rejects"
+    TB.finish_replace(spark, table)
+    TB.create_table_if_absent(spark, table, rejects.schema)
+    TB.replace_rows(rejects, table)
+    return TB.read_managed(spark, table, rejects.schema)
 
 
 @job
