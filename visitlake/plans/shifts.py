@@ -21,7 +21,7 @@ from visitlake.plans.workforce import contracted_time, is_placeholder
 from visitlake.session import job, stored
 from visitlake.sources.tables import read_table
 
-_CELL = "agency_id string, cell long, kind string, id string, week long, began long, ended long, spare long"
+_NUMBERS = ("week", "began", "ended", "spare")
 
 
 def open_shifts(caregivers: DataFrame, carelogs: DataFrame) -> DataFrame:
@@ -63,6 +63,13 @@ def fill_shifts(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(taken, columns=["carelog_id", "caregiver_id"], dtype=object)
 
 
+def _told(rows: DataFrame, kind: str, id_col: str, *known: str) -> DataFrame:
+    """Rows for ``fill_shifts``: the numbers that are ``known`` for this kind, the others NULL; cells are kept if there are any."""
+    place = [c for c in ("agency_id", "cell", "cells") if c in rows.columns]
+    numbers = [(F.col(c) if c in known else F.lit(None)).cast("long").alias(c) for c in _NUMBERS]
+    return rows.select(*place, F.lit(kind).alias("kind"), F.col(id_col).alias("id"), *numbers)
+
+
 def open_shift_assignment(caregivers: DataFrame, carelogs: DataFrame, contracts: DataFrame, cell_rows: int = 50_000) -> DataFrame:
     """(carelog_id, agency_id, caregiver_id) of every open shift, the caregiver NULL if nobody could take it as well.
 
@@ -74,7 +81,9 @@ def open_shift_assignment(caregivers: DataFrame, carelogs: DataFrame, contracts:
     """
     time = [F.unix_micros(F.col(c).cast("timestamp")).alias(n) for c, n in (("start_datetime", "began"), ("end_datetime", "ended"))]
     week = M.week_start().alias("week_start")
-    shifts = stored(open_shifts(caregivers, carelogs).select("carelog_id", "agency_id", week, *time), "open-shifts")
+    week_no = F.unix_micros(F.col("week_start").cast("timestamp"))
+    shifts = open_shifts(caregivers, carelogs).select("carelog_id", "agency_id", week, *time).withColumn("week", week_no)
+    shifts = stored(shifts, "open-shifts")
     staff = (
         caregivers.where((F.lower(F.trim("status")) == "active") & ~is_placeholder())
         .groupBy("caregiver_id")
@@ -95,35 +104,25 @@ def open_shift_assignment(caregivers: DataFrame, carelogs: DataFrame, contracts:
     able = spare.select("caregiver_id", "agency_id").distinct()
     busy = planned.select("caregiver_id", *time).join(able, "caregiver_id")
 
-    week_no, none = F.unix_micros(F.col("week_start").cast("timestamp")).alias("week"), F.lit(None).cast("long")
-    about = (
-        spare.select("agency_id", F.lit("spare").alias("kind"), F.col("caregiver_id").alias("id"), week_no, none.alias("began"), none.alias("ended"), "spare")
-        .unionByName(busy.select("agency_id", F.lit("busy").alias("kind"), F.col("caregiver_id").alias("id"), none.alias("week"), "began", "ended", none.alias("spare")))
-    )
+    about = _told(spare.withColumn("week", week_no), "spare", "caregiver_id", "week", "spare")
+    about = about.unionByName(_told(busy, "busy", "caregiver_id", "began", "ended"))
     about = stored(about, "staff-times")
     rows = about.groupBy("agency_id").agg(F.count("*").alias("n")).unionByName(shifts.groupBy("agency_id").agg(F.count("*").alias("n")))
     cells = rows.groupBy("agency_id").agg(F.ceil(F.max("n") / cell_rows).cast("long").alias("cells"))
     about = about.join(cells, "agency_id").withColumn("cell", F.pmod(F.xxhash64("id"), "cells"))
     # Shifts longer than anybody's spare time in that week need not ask.
     most = spare.groupBy("agency_id", "week_start").agg(F.max("spare").alias("most"))
-    waiting = (
-        shifts.join(most, ["agency_id", "week_start"])
-        .where("ended - began <= most")
-        .join(cells, "agency_id")
-        .select("agency_id", "cells", F.lit("shift").alias("kind"), F.col("carelog_id").alias("id"), week_no, "began", "ended", none.alias("spare"))
-    )
+    possible = shifts.join(most, ["agency_id", "week_start"]).where("ended - began <= most").join(cells, "agency_id")
+    waiting = _told(possible, "shift", "carelog_id", "week", "began", "ended")
     taken = shifts.sparkSession.createDataFrame([], "carelog_id string, caregiver_id string")
-    columns = [c.split()[0] for c in _CELL.split(", ")]
+    columns = ["agency_id", "cell", "kind", "id", *_NUMBERS]
     for turn in range(cells.agg(F.max("cells")).first()[0] or 0):
         asking = waiting.withColumn("cell", F.pmod(F.xxhash64("id") + turn, "cells")).where(F.col("cells") > turn)
-        promised = (
-            taken.join(shifts, "carelog_id")
-            .join(cells, "agency_id")
-            .select("agency_id", F.pmod(F.xxhash64("caregiver_id"), "cells").alias("cell"), F.col("caregiver_id").alias("id"), "week_start", "began", "ended")
-        )
-        used = promised.select("agency_id", "cell", "id", F.lit("spare").alias("kind"), week_no, none.alias("began"), none.alias("ended"), (F.col("began") - F.col("ended")).alias("spare"))
-        kept = promised.select("agency_id", "cell", "id", F.lit("busy").alias("kind"), none.alias("week"), "began", "ended", none.alias("spare"))
-        known = about.select(*columns).unionByName(used).unionByName(kept)
+        promised = taken.join(shifts, "carelog_id").join(cells, "agency_id")
+        promised = promised.withColumns({"cell": F.pmod(F.xxhash64("caregiver_id"), "cells"), "spare": F.col("began") - F.col("ended")})
+        used = _told(promised, "spare", "caregiver_id", "week", "spare")
+        kept = _told(promised, "busy", "caregiver_id", "began", "ended")
+        known = about.unionByName(used).unionByName(kept).select(*columns)
         asked = known.join(asking.select("agency_id", "cell").distinct(), ["agency_id", "cell"], "left_semi")
         found = (
             asked.unionByName(asking.select(*columns))
