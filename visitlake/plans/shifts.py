@@ -113,7 +113,7 @@ def open_shift_assignment(caregivers: DataFrame, carelogs: DataFrame, contracts:
     # Shifts longer than anybody's spare time in that week need not ask.
     most = spare.groupBy("agency_id", "week_start").agg(F.max("spare").alias("most"))
     possible = shifts.join(most, ["agency_id", "week_start"]).where("ended - began <= most").join(cells, "agency_id")
-    waiting = _told(possible, "shift", "carelog_id", "week", "began", "ended")
+    fillable = waiting = _told(possible, "shift", "carelog_id", "week", "began", "ended")
     taken = shifts.sparkSession.createDataFrame([], "carelog_id string, caregiver_id string")
     columns = ["agency_id", "cell", "kind", "id", *_NUMBERS]
     for turn in range(cells.agg(F.max("cells")).first()[0] or 0):
@@ -130,7 +130,7 @@ def open_shift_assignment(caregivers: DataFrame, carelogs: DataFrame, contracts:
             .applyInPandas(lambda part: fill_shifts(_netted(part)), "carelog_id string, caregiver_id string")
         )
         taken = stored(taken.unionByName(found), "proposals")
-        waiting = waiting.join(taken, waiting["id"] == taken["carelog_id"], "left_anti")
+        waiting = fillable.join(taken, fillable["id"] == taken["carelog_id"], "left_anti")
         if waiting.isEmpty():
             break
     return shifts.select("carelog_id", "agency_id").join(taken, "carelog_id", "left")
