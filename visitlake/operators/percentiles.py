@@ -64,36 +64,41 @@ def _locate(hist: DataFrame, targets: list[int], lo: int, hi: int, buckets: int)
     return out
 
 
+def histogram(df: DataFrame, value: str) -> DataFrame:
+    """(v, c): each value of an integer column and how often it occurs; NULLs are left out."""
+    return df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("long").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+
+
 def exact_percentiles(df: DataFrame, value: str, probs: list[float], buckets: int = 65536) -> dict:
     """Continuous percentiles of an integer column, exactly as PERCENTILE_CONT.
 
     Returns ``{"n": count, "sum": sum, "percentiles": [...]}``; percentiles
     are None when the column has no non-NULL value.
     """
-    hist = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(F.col(value).cast("long").alias("v"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .persist()
-    )
+    hist = histogram(df, value).persist()
     try:
-        stats = hist.agg(
-            F.sum("c").alias("n"),
-            F.sum(F.col("v").cast("decimal(38,0)") * F.col("c")).alias("s"),
-            F.min("v").alias("lo"),
-            F.max("v").alias("hi"),
-        ).first()
-        n = int(stats["n"] or 0)
-        if n == 0:
-            return {"n": 0, "sum": None, "percentiles": [None for _ in probs]}
-        positions = [p * (n - 1) for p in probs]
-        ranks = sorted({r for pos in positions for r in (math.floor(pos), math.ceil(pos))})
-        at = _locate(hist, ranks, int(stats["lo"]), int(stats["hi"]), buckets)
-        out = []
-        for pos in positions:
-            below, above = math.floor(pos), math.ceil(pos)
-            v_lo, v_hi = at[below], at[above]
-            out.append(float(v_lo) if above == below else v_lo + (v_hi - v_lo) * (pos - below))
-        return {"n": n, "sum": int(stats["s"]), "percentiles": out}
+        return histogram_percentiles(hist, probs, buckets)
     finally:
         hist.unpersist()
+
+
+def histogram_percentiles(hist: DataFrame, probs: list[float], buckets: int = 65536) -> dict:
+    """As ``exact_percentiles``, from a stored or cached ``histogram``, which is read several times."""
+    stats = hist.agg(
+        F.sum("c").alias("n"),
+        F.sum(F.col("v").cast("decimal(38,0)") * F.col("c")).alias("s"),
+        F.min("v").alias("lo"),
+        F.max("v").alias("hi"),
+    ).first()
+    n = int(stats["n"] or 0)
+    if n == 0:
+        return {"n": 0, "sum": None, "percentiles": [None for _ in probs]}
+    positions = [p * (n - 1) for p in probs]
+    ranks = sorted({r for pos in positions for r in (math.floor(pos), math.ceil(pos))})
+    at = _locate(hist, ranks, int(stats["lo"]), int(stats["hi"]), buckets)
+    out = []
+    for pos in positions:
+        below, above = math.floor(pos), math.ceil(pos)
+        v_lo, v_hi = at[below], at[above]
+        out.append(float(v_lo) if above == below else v_lo + (v_hi - v_lo) * (pos - below))
+    return {"n": n, "sum": int(stats["s"]), "percentiles": out}

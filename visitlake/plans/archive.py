@@ -65,5 +65,5 @@ def archive_old_visits(spark: SparkSession, live: str, archive: str, cutoff: dt.
 def archive_old_visits_job(spark: SparkSession, folder: str) -> DataFrame:
     """The visits that leave a table of the stored visits, with the month they are archived under."""
     run = run_folder(spark, "archive")
-    TB.seed_table(TB.read_table(spark, folder, "carelogs").select(*CARELOGS.names), f"{run}/carelogs")
+    TB.create_table_if_absent(spark, f"{run}/carelogs", CARELOGS.schema, TB.table_path(folder, "carelogs"))
     return archive_old_visits(spark, f"{run}/carelogs", f"{run}/archive").select("carelog_id", "archive_month")

@@ -192,22 +192,22 @@ def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 @job
 def load_caregivers_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Strict caregiver load against a copy of the stored table; the table afterwards."""
-    raw, stored = _read(spark, folder, "caregivers_csv", "caregivers")
+    """Strict caregiver load beside the stored table; the table afterwards."""
+    (raw,) = _read(spark, folder, "caregivers_csv")
     run = run_folder(spark, "load_caregivers")
     target = f"{run}/caregivers"
-    TB.seed_table(stored.select(*CAREGIVERS.names), target)
+    TB.create_table_if_absent(spark, target, CAREGIVERS.schema, TB.table_path(folder, "caregivers"))
     load_strict_from_raw(spark, CAREGIVERS, raw, target, f"{run}/work")
     return TB.read_managed(spark, target, CAREGIVERS.schema)
 
 
 @job
 def load_carelogs_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Strict visit load against copies of the stored tables; the visit table afterwards."""
-    raw, caregivers, stored = _read(spark, folder, "carelogs_csv", "caregivers", "carelogs")
+    """Strict visit load beside the stored table; the visit table afterwards."""
+    raw, caregivers = _read(spark, folder, "carelogs_csv", "caregivers")
     run = run_folder(spark, "load_carelogs")
     target = f"{run}/carelogs"
-    TB.seed_table(stored.select(*CARELOGS.names), target)
+    TB.create_table_if_absent(spark, target, CARELOGS.schema, TB.table_path(folder, "carelogs"))
     load_strict_from_raw(
         spark, CARELOGS, raw, target, f"{run}/work", parent_keys=caregivers.select("caregiver_id")
     )

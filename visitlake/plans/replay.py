@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitlake.plans.etl import Targets, seeded_targets
+from visitlake.plans.etl import Targets, exports_of, targets_over
 from visitlake.plans.loading import caregiver_keys, lenient_load
 from visitlake.schema import CAREGIVERS, CARELOGS
 from visitlake.session import job, run_folder, stored
@@ -73,8 +73,7 @@ def load_visits_first(
 @job
 def replay_rejected_visits_job(spark: SparkSession, folder: str) -> DataFrame:
     """What a replay does with the visits that arrived before the caregivers they name."""
-    exports, tables = ([TB.read_table(spark, folder, f"{t}{end}") for t in ("caregivers", "carelogs")] for end in ("_csv", ""))
     run = run_folder(spark, "replay")
-    targets = seeded_targets(spark, *tables, run)
-    load_visits_first(spark, *exports, targets, f"{run}/quarantine", f"{run}/work")
+    targets = targets_over(spark, folder, run)
+    load_visits_first(spark, *exports_of(spark, folder), targets, f"{run}/quarantine", f"{run}/work")
     return replay_rejected_visits(spark, f"{run}/quarantine", targets)

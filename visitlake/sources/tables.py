@@ -7,6 +7,9 @@ folder to a visible segment name in one directory rename. Readers therefore
 see all rows of an append or none of them, a failed or interrupted append
 leaves the table as it was, and a job restarted from the beginning can skip
 keys that an earlier, committed append already holds.
+
+A managed table can go on from a table stored elsewhere. Its rows are then read
+where they lie, and appends are written beside them.
 """
 
 from __future__ import annotations
@@ -16,10 +19,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_EARLIER = "_goes_on_from"  # names, in a managed table's folder, the table that it goes on from
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a table of the given data set."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -45,8 +54,15 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    """Create an empty managed table; keep an existing one untouched.
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder in ascending order, without those hidden from readers; none if it is absent."""
+    fs, p, _ = _jvm_fs(spark, path)
+    names = sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+    return [n for n in names if n[0] not in "_."]
+
+
+def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType, goes_on_from: str | None = None) -> bool:
+    """Create a managed table, empty or with the rows stored at ``goes_on_from``; keep an existing one untouched.
 
     Returns True when the table was created by this call.
     """
@@ -54,6 +70,11 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType)
         return False
     staging = f"{path}_creating-{uuid.uuid4().hex[:8]}"
     spark.createDataFrame([], schema).write.parquet(f"{staging}/seg-00000-schema")
+    if goes_on_from:
+        fs, p, _ = _jvm_fs(spark, f"{staging}/{_EARLIER}")
+        out = fs.create(p)
+        out.writeUTF(goes_on_from)
+        out.close()
     try:
         _rename(spark, staging, path)
     except RuntimeError:
@@ -63,12 +84,29 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType)
     return True
 
 
+def _earlier(spark: SparkSession, path: str) -> list[str]:
+    """The path of the table that a managed table goes on from, if any."""
+    fs, p, _ = _jvm_fs(spark, f"{path}/{_EARLIER}")
+    if not fs.exists(p):
+        return []
+    file = fs.open(p)
+    try:
+        return [file.readUTF()]
+    finally:
+        file.close()
+
+
+def segments(spark: SparkSession, path: str) -> list[str]:
+    """The paths whose rows make up a managed table. A committed one never changes."""
+    return _earlier(spark, path) + [f"{path}/{name}" for name in folder_names(spark, path)]
+
+
 def read_managed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All committed segments of a managed table."""
+    """All committed rows of a managed table."""
     reader = spark.read.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(path, *_earlier(spark, path))
 
 
 def begin_append(df: DataFrame, path: str, *folders_by: str) -> str:
@@ -86,6 +124,14 @@ def commit_append(spark: SparkSession, staging: str) -> str:
     return segment
 
 
+def publish(spark: SparkSession, staging: str, path: str) -> str:
+    """Make a staged folder visible at ``path``, which must be free, with a single rename."""
+    if path_exists(spark, path):
+        raise RuntimeError(f"{path} exists already")
+    _rename(spark, staging, path)
+    return path
+
+
 def append_atomic(df: DataFrame, path: str) -> str:
     """Append ``df`` to a managed table in one atomic commit."""
     return commit_append(df.sparkSession, begin_append(df, path))
