@@ -46,23 +46,25 @@ def maximal_passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """(first, one past the last, score) of every maximal scoring run, in linear time.
 
     A run is maximal if it has a positive score, all of its parts score less
-    and no longer run around it does the same. Runs never overlap.
+    and no longer run around it does the same. Runs never overlap. Each one
+    remembers the nearest earlier run that starts from a lower total, so that
+    the search for one to join skips those between them.
     """
     total = np.concatenate(([0.0], np.cumsum(scores)))
-    runs: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    runs: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, nearest lower run
     for at in np.flatnonzero(scores > 0).tolist():
         first, before, after = at, float(total[at]), float(total[at + 1])
         k = len(runs) - 1
         while True:
             while k >= 0 and runs[k][2] >= before:
-                k -= 1
+                k = runs[k][4]
             if k < 0 or runs[k][3] >= after:
-                runs.append((first, at + 1, before, after))
+                runs.append((first, at + 1, before, after, k))
                 break
-            first, _, before, _ = runs[k]
+            first, _, before, _, lower = runs[k]
             del runs[k:]
-            k -= 1
-    return [(first, last, after - before) for first, last, before, after in runs]
+            k = lower
+    return [(first, last, after - before) for first, last, before, after, _ in runs]
 
 
 def score_without_repeats(words: list[bytes], scores: np.ndarray, neutral: float) -> float:
@@ -187,7 +189,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", lab
         docs.select(F.col(id_col).alias("_id"), F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(drawn), "_id")  # most_rows short rows
         .groupBy(copy_key("text"), "_toxic")
-        .agg(F.first("text").alias("text"))
+        .agg(F.min("text").alias("text"))
         .withColumn("toxic", F.col("_toxic").cast("int")),
         "labelled",
     ).select("text", "toxic", (F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(3)) == 0).alias("apart"))
