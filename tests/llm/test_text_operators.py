@@ -159,6 +159,27 @@ def test_maximal_passages_on_a_worked_example():
     assert toxicity.maximal_passages(scores) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+def test_maximal_passages_equal_the_best_parts_taken_one_after_another():
+    def best_parts(scores, start=0):
+        parts = [(sum(scores[i:j]), i - j, i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        score, _, i, j = max(parts, default=(0, 0, 0, 0))
+        if score <= 0:
+            return []
+        return best_parts(scores[:i], start) + [(start + i, start + j, score)] + best_parts(scores[j:], start + j)
+
+    draw = random.Random(5)
+    for _ in range(300):
+        scores = [draw.choice([-1, 1]) * draw.randrange(1, 1 << 20) for _ in range(draw.randrange(14))]
+        assert toxicity.maximal_passages(np.array(scores, float)) == best_parts(scores)
+
+
+def test_maximal_passages_of_a_very_long_text():
+    toxic_words = 200_000  # each further one starts from a lower total than all before it, then the totals rise
+    scores = np.tile([1.0, -2.0], toxic_words)
+    assert len(toxicity.maximal_passages(scores)) == toxic_words
+    assert len(toxicity.maximal_passages(-scores[::-1])) > 0
+
+
 def test_passages_of_words_seen_before_are_found():
     model = toxicity.ToxicityModel({b"aa": 4.0, b"bb": 3.0, b"cc": 5.0}, -0.1)
     gap = " x" * 90
@@ -223,15 +244,26 @@ def test_branches_are_told_apart_at_any_depth(spark):
 
 
 def test_audit_names_exactly_the_damaged_records(spark):
-    records = [(f, o * 10, f"r{f}{o}".encode()) for f in range(3) for o in range(200)]
-    damaged = [r for r in records if r[:2] != (1, 50)] + [(2, 5, b"new")]
-    damaged = [(f, o, b"?" if (f, o) == (0, 1990) else d) for f, o, d in damaged]
-    a, b = (spark.createDataFrame(r, "file long, offset long, record binary") for r in (records, damaged))
+    records = [(f, o * 10, o, f"r{f}{o}".encode()) for f in range(3) for o in range(200)]
+    damaged = [r for r in records if r[:2] != (1, 50)] + [(2, 5, 999, b"new")]
+    damaged = [(f, o, i, b"?" if (f, o) == (0, 1990) else d) for f, o, i, d in damaged]
+    a, b = (spark.createDataFrame(r, "file long, offset long, record_id long, record binary") for r in (records, damaged))
     found = {tuple(r) for r in fixity.audit_replica(a, b, range_bytes=100, fanout=4).collect()}
-    assert found == {(1, 50, "missing"), (2, 5, "added"), (0, 1990, "changed")}
+    assert found == {(1, 50, 5, "missing"), (2, 5, 999, "added"), (0, 1990, 199, "changed")}
     assert fixity.audit_replica(a, a, range_bytes=100).count() == 0
 
 
+def test_a_lost_record_is_one_fault_though_later_ones_move(spark):
+    # Made-up records: some share an id or have none, and two of those are equal.
+    rows = [(f, o, f"r{o}" * (1 + o % 7)) for f in range(2) for o in range(60)] + [(0, None, "x"), (0, None, "x"), (0, None, "yy"), (1, 7, "again")]
+    kept = [r for r in rows if r != (0, 9, "r9r9r9")]
+    kept.remove((0, None, "x"))
+    kept[kept.index((1, 7, "again"))] = (1, 7, "agaim")
+    a, b = (fixity.with_offsets(spark.createDataFrame(r, "file long, record_id long, record string").withColumn("record", F.col("record").cast("binary"))) for r in (rows, kept))
+    found = fixity.audit_replica(a, b, range_bytes=40, fanout=3).drop("offset").collect()
+    assert sorted(map(tuple, found), key=str) == [(0, 9, "missing"), (0, None, "missing"), (1, 7, "changed")]
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_language_model_equals_direct_counts(spark, order):
     docs = texts(spark, *(made_up(80, k, 30) for k in range(12)), "", None)
