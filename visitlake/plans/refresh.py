@@ -58,16 +58,17 @@ def refresh_reports(spark: SparkSession, caregivers: DataFrame, visits: str, fol
 
     new = [s for s in segments if s not in counted]
     arrived = spark.read.schema(CARELOGS.schema).option("recursiveFileLookup", "true").parquet(*new) if new else spark.createDataFrame([], CARELOGS.schema)
+    rows = [*counted.items(), *((s, name) for s in new)]
+    parts = {
+        "counted": spark.createDataFrame(rows, "segment string, durations string").coalesce(1),
+        # Many visits may last equally long: their ids spread them over files.
+        "durations": R.valid_durations(arrived).repartitionByRange("us", "carelog_id").sortWithinPartitions("us"),
+    }
     for part, (count, keys) in COUNTS.items():
-        counts = count(arrived)
+        parts[part] = count(arrived)
         if last:
-            counts = added_up(counts, spark.read.parquet(f"{last}/{part}"), keys)
-        counts.write.parquet(f"{staging}/{part}")
-    # Many visits may last equally long: their ids spread them over files.
-    in_order = R.valid_durations(arrived).repartitionByRange("us", "carelog_id").sortWithinPartitions("us")
-    in_order.write.parquet(f"{staging}/durations")
-    rows = [*counted.items(), *((s, name) for s in new)]
-    spark.createDataFrame(rows, "segment string, durations string").coalesce(1).write.parquet(f"{staging}/counted")
+            parts[part] = added_up(parts[part], spark.read.parquet(f"{last}/{part}"), keys)
+    TB.write_together({f"{staging}/{part}": rows for part, rows in parts.items()})
 
     per_caregiver, weeks, patterns, notes, lengths = (spark.read.parquet(f"{staging}/{part}") for part in COUNTS)
     durations = spark.read.parquet(f"{staging}/durations", *(f"{folder}/{d}/durations" for d in sorted(set(counted.values()))))
@@ -82,8 +83,7 @@ def refresh_reports(spark: SparkSession, caregivers: DataFrame, visits: str, fol
         "report_agency_overtime": R.agency_overtime_of(caregivers, weeks),
         "report_schedule_patterns": R.schedule_patterns_of(caregivers, patterns),
     }
-    for report, rows in found.items():
-        rows.write.parquet(f"{staging}/{report}")
+    TB.write_together({f"{staging}/{report}": rows for report, rows in found.items()})
     return TB.publish(spark, staging, f"{folder}/{name}")
 
 

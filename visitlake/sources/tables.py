@@ -15,6 +15,7 @@ where they lie, and appends are written beside them.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -124,6 +125,12 @@ def commit_append(spark: SparkSession, staging: str) -> str:
     return segment
 
 
+def write_together(tables: dict[str, DataFrame]) -> None:
+    """Write each table to its path, all at the same time, so that small ones don't wait for each other."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(lambda item: item[1].write.parquet(item[0]), tables.items()))
+
+
 def publish(spark: SparkSession, staging: str, path: str) -> str:
     """Make a staged folder visible at ``path``, which must be free, with a single rename."""
     if path_exists(spark, path):
