@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from visitlake.operators.graphs import connected_components, walk_to_root
 from visitlake.operators.percentiles import exact_percentiles
 from visitlake.operators.sequences import following, running
-from visitlake.plans import reports
+from visitlake.plans import reports, rules
 
 
 def test_running_matches_plain_window_with_hot_key(spark):
@@ -124,3 +124,10 @@ def test_dedup_partial_aggregation_before_shuffle(spark, sf001):
 
     plan = cleaning.dedup_first_wins(read_table(spark, sf001, "carelogs_csv"))._jdf.queryExecution().executedPlan().toString()
     assert "partial_min_by" in plan and "Window" not in plan
+
+
+def test_cleaning_profiles_scan_each_export_once(spark, sf001):
+    # Only visit exports have integer columns.
+    for profile, exports in ((rules.clean_empty_to_null_job, 2), (rules.clean_integer_job, 1), (rules.clean_timestamp_job, 2)):
+        plan = profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == exports

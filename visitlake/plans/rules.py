@@ -9,6 +9,8 @@ the boolean and integer rules whose raw domains are small code lists.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,99 +40,88 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def empty_to_null_profile(exports) -> DataFrame:
-    """Optional text columns: rows, '' turned NULL, and ' ' / 'None' kept as text."""
+def count_columns(exports, rule: str, counts: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """One row for each export column under ``rule`` with its record count and ``counts``, in one scan of the export."""
     parts = []
     for spec, raw in exports:
-        for c in spec.columns_with("text"):
-            parts.append(
-                raw.agg(
-                    F.count(F.lit(1)).alias("records"),
-                    F.count_if(F.col(c) == "").alias("emptied"),
-                    F.count_if(F.col(c) == " ").alias("kept_space"),
-                    F.count_if(F.col(c) == "None").alias("kept_none"),
-                ).select(F.lit(spec.name).alias("table_name"), F.lit(c).alias("column_name"), "*")
-            )
+        columns = spec.columns_with(rule)
+        if columns:
+            found = [F.struct(F.count(F.lit(1)).alias("records"), *(F.count_if(test(F.col(c))).alias(n) for n, test in counts.items())).alias(c) for c in columns]
+            rows = [F.struct(F.lit(spec.name).alias("table_name"), F.lit(c).alias("column_name"), *(F.col(c)[n].alias(n) for n in ("records", *counts))) for c in columns]
+            parts.append(raw.agg(*found).select(F.inline(F.array(*rows))))
     return _stack(parts)
 
 
-def sentinel_to_null_profile(exports) -> DataFrame:
-    """location_name: rows whose '' or exact 'None' becomes NULL."""
-    parts = []
-    for spec, raw in exports:
-        for c in spec.columns_with("sentinel"):
-            parts.append(
-                raw.agg(
-                    F.count(F.lit(1)).alias("records"),
-                    F.count_if(F.col(c) == "").alias("empty"),
-                    F.count_if(F.col(c) == "None").alias("none"),
-                    F.count_if(P.sentinel_to_null(F.col(c)).isNotNull()).alias("kept"),
-                ).select(F.lit(spec.name).alias("table_name"), F.lit(c).alias("column_name"), "*")
-            )
-    return _stack(parts)
+def by_column(df: DataFrame, columns: list[str], **fields: Callable[[str], Column]) -> DataFrame:
+    """A row for each record and column with the column's name and the given fields, in one scan."""
+    rows = [F.struct(F.lit(c).alias("column_name"), *(field(c).alias(n) for n, field in fields.items())) for c in columns]
+    return df.select(F.inline(F.array(*rows)))
 
 
-def _value_profile(exports, rules: tuple[str, ...], value_fn) -> DataFrame:
-    parts = []
-    for spec, raw in exports:
-        for c in spec.columns_with(*rules):
-            value, invalid = value_fn(spec, c)
-            parts.append(
-                raw.groupBy(F.col(c).alias("raw_value"))
-                .agg(F.count(F.lit(1)).alias("records"))
-                .select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    "raw_value",
-                    value.alias("value"),
-                    invalid.alias("invalid"),
-                    "records",
-                )
-            )
+def empty_to_null_profile(exports) -> DataFrame:
+    """Optional text columns after cleaning: rows, those turned NULL, and ' ' / 'None' kept as text."""
+    counts = {
+        "emptied": lambda c: c.isNotNull() & P.empty_to_null(c).isNull(),
+        "kept_space": lambda c: P.empty_to_null(c) == " ",
+        "kept_none": lambda c: P.empty_to_null(c) == "None",
+    }
+    return count_columns(exports, "text", counts)
+
+
+def sentinel_to_null_profile(exports) -> DataFrame:
+    """location_name: rows whose '' or exact 'None' becomes NULL."""
+    counts = {"empty": lambda c: c == "", "none": lambda c: c == "None", "kept": lambda c: P.sentinel_to_null(c).isNotNull()}
+    return count_columns(exports, "sentinel", counts)
+
+
+def _value_profile(exports, rule: str, value: Column, invalid: Column) -> DataFrame:
+    parts = [
+        by_column(raw, spec.columns_with(rule), raw_value=F.col)
+        .groupBy("column_name", "raw_value")
+        .agg(F.count(F.lit(1)).alias("records"))
+        .select(F.lit(spec.name).alias("table_name"), "column_name", "raw_value", value.alias("value"), invalid.alias("invalid"), "records")
+        for spec, raw in exports
+        if spec.columns_with(rule)
+    ]
     return _stack(parts)
 
 
 def boolean_profile(exports) -> DataFrame:
     """Boolean columns: each raw value, its strict reading and how often it occurs."""
+    return _value_profile(exports, "bool", P.parse_bool(F.col("raw_value")).cast("string"), F.lit(False))
 
-    def fn(spec, c):
-        return P.parse_bool(F.col("raw_value")).cast("string"), F.lit(False)
 
-    return _value_profile(exports, ("bool",), fn)
-
-
-def integer_profile(exports, rules: tuple[str, ...] = ("int",)) -> DataFrame:
+def integer_profile(exports, rule: str = "int") -> DataFrame:
     """Integer columns: each raw value, the leading integer read from it and the invalid flag."""
-
-    def fn(spec, c):
-        v, bad = P.parse_int(F.col("raw_value"), zero_means_missing=spec.rule(c) == "zero_id")
-        return v.cast("string"), bad
-
-    return _value_profile(exports, rules, fn)
+    value, invalid = P.parse_int(F.col("raw_value"), zero_means_missing=rule == "zero_id")
+    return _value_profile(exports, rule, value.cast("string"), invalid)
 
 
 def instant_profile(exports, rules: tuple[str, ...]) -> DataFrame:
     """Date and timestamp columns by text shape: missing, valid and invalid records,
     records whose offset moves the UTC date, and records whose fraction is cut to milliseconds."""
+    raw_text, value = F.col("raw_text"), F.col("value")
+    local_date = F.try_to_date(F.substring(raw_text, 1, 10), "yyyy-MM-dd")
     parts = []
     for spec, raw in exports:
-        typed = typed_export(raw, spec)
-        for c in spec.columns_with(*rules):
-            r = F.col(f"_raw_{c}")
-            v = F.col(c)
-            local_date = F.try_to_date(F.substring(r, 1, 10), "yyyy-MM-dd")
-            parts.append(
-                typed.groupBy(shape(r).alias("shape"))
-                .agg(
-                    F.count(F.lit(1)).alias("records"),
-                    F.count_if(v.isNull() & ~F.col(f"_bad_{c}")).alias("missing"),
-                    F.count_if(v.isNotNull()).alias("valid"),
-                    F.count_if(F.col(f"_bad_{c}")).alias("invalid"),
-                    F.count_if(v.isNotNull() & (F.to_date(v) != local_date)).alias("date_shifted"),
-                    F.count_if(v.isNotNull() & r.rlike(r"\.\d{4,}")).alias("fraction_cut"),
-                )
-                .select(F.lit(spec.name).alias("table_name"), F.lit(c).alias("column_name"), "*")
+        columns = spec.columns_with(*rules)
+        if columns:
+            values = by_column(
+                typed_export(raw, spec),
+                columns,
+                raw_text=lambda c: F.col(f"_raw_{c}"),
+                value=lambda c: F.col(c).cast("timestamp_ntz"),
+                bad=lambda c: F.col(f"_bad_{c}"),
+            )
+            profile = values.groupBy("column_name", shape(raw_text).alias("shape")).agg(
+                F.count(F.lit(1)).alias("records"),
+                F.count_if(value.isNull() & ~F.col("bad")).alias("missing"),
+                F.count_if(value.isNotNull()).alias("valid"),
+                F.count_if("bad").alias("invalid"),
+                F.count_if(value.isNotNull() & (F.to_date(value) != local_date)).alias("date_shifted"),
+                F.count_if(value.isNotNull() & raw_text.rlike(r"\.\d{4,}")).alias("fraction_cut"),
             )
+            parts.append(profile.select(F.lit(spec.name).alias("table_name"), "*"))
     return _stack(parts)
 
 
@@ -162,12 +153,12 @@ def clean_boolean_job(spark, folder: str) -> DataFrame:
 
 @job
 def clean_integer_job(spark, folder: str) -> DataFrame:
-    return integer_profile(_exports(spark, folder), ("int",))
+    return integer_profile(_exports(spark, folder))
 
 
 @job
 def clean_zero_id_job(spark, folder: str) -> DataFrame:
-    return integer_profile(_exports(spark, folder), ("zero_id",))
+    return integer_profile(_exports(spark, folder), "zero_id")
 
 
 @job
