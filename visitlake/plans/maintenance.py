@@ -16,10 +16,8 @@ from visitlake.plans.cleaning import (
     ORDER,
     clean_caregivers,
     clean_carelogs,
-    is_blank_record,
     last_per_key,
-    missing_field_count,
-    strict_kept,
+    missing_schedule,
     typed_export,
 )
 from visitlake.plans.loading import load_strict_from_raw
@@ -118,66 +116,40 @@ def export_file_audit(caregivers_csv: DataFrame, carelogs_csv: DataFrame) -> Dat
     """Per export file: records, blanks, short records, repeated keys, strict drops and start range."""
 
     def one(raw: DataFrame, spec: TableSpec) -> DataFrame:
-        positions = raw.groupBy("source_file", "record_no").agg(F.count(F.lit(1)).alias("_copies"))
-        twice = positions.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("records"), F.max(F.col("_copies") > 1).alias("landed_twice")
+        kept = ~F.col("_blank") & F.col("_invalid_field").isNull() & ~missing_schedule(spec)
+        start = F.when(kept, F.col("start_datetime")) if spec.schedule else F.lit(None).cast("timestamp_ntz")
+        short = F.greatest(*[F.col(f"_raw_{c}").isNull() for c in spec.header])
+        told = {"exported_at": F.col("exported_at"), "_key": F.col(f"_raw_{spec.key}"), "_blank": F.col("_blank"), "_short": short, "_kept": kept, "_start": start}
+        position = ["source_file", "record_no"]
+        # Only what is counted moves, not the records: dealt by position, then by key.
+        once = (
+            typed_export(raw, spec)
+            .select(*position, *(c.alias(name) for name, c in told.items()))
+            .repartition(*position)
+            .groupBy(*position)
+            .agg(F.count(F.lit(1)).alias("_copies"), *(F.first(name).alias(name) for name in told))
         )
-        once = raw.dropDuplicates(["source_file", "record_no"])
-        typed = typed_export(once, spec)
-        kept = strict_kept(typed, spec)
-        base = once.select(
-            "source_file",
-            "exported_at",
-            F.col(spec.key).alias("_key"),
-            is_blank_record(spec).alias("_blank"),
-            (missing_field_count(spec) > 0).alias("_short"),
-        )
-        per_file = base.groupBy("source_file").agg(
+        by_key = once.groupBy("source_file", "_key").agg(
             F.max("exported_at").alias("exported_at"),
+            F.count(F.lit(1)).alias("records"),
+            F.max(F.col("_copies") > 1).alias("landed_twice"),
             F.count_if("_blank").alias("blank"),
             F.count_if("_short").alias("short"),
+            F.count_if(~F.col("_blank") & ~F.col("_kept")).alias("dropped"),
+            F.min("_start").alias("min_start"),
+            F.max("_start").alias("max_start"),
         )
-        keys = (
-            base.where(~F.col("_blank"))
-            .groupBy("source_file", "_key")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("source_file")
-            .agg(F.sum(F.col("n") - 1).alias("repeated_keys"))
-        )
-        dropped = (
-            typed.where(~F.col("_blank"))
-            .join(kept.select("source_file", "record_no").withColumn("_kept", F.lit(True)), ["source_file", "record_no"], "left")
-            .groupBy("source_file")
-            .agg(F.count_if(F.col("_kept").isNull()).alias("dropped"))
-        )
-        if spec.schedule:
-            starts = kept.groupBy("source_file").agg(
-                F.min("start_datetime").alias("min_start"), F.max("start_datetime").alias("max_start")
-            )
-        else:
-            starts = per_file.select(
-                "source_file",
-                F.lit(None).cast("timestamp_ntz").alias("min_start"),
-                F.lit(None).cast("timestamp_ntz").alias("max_start"),
-            )
-        return (
-            per_file.join(twice, "source_file")
-            .join(keys, "source_file", "left")
-            .join(dropped, "source_file", "left")
-            .join(starts, "source_file", "left")
-            .select(
-                F.lit(spec.name).alias("table_name"),
-                "source_file",
-                "exported_at",
-                "records",
-                "landed_twice",
-                "blank",
-                "short",
-                F.coalesce("repeated_keys", F.lit(0)).cast("long").alias("repeated_keys"),
-                F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"),
-                "min_start",
-                "max_start",
-            )
+        repeats = F.greatest(F.col("records") - F.col("blank") - 1, F.lit(0))
+        return by_key.groupBy(F.lit(spec.name).alias("table_name"), "source_file").agg(
+            F.max("exported_at").alias("exported_at"),
+            F.sum("records").alias("records"),
+            F.max("landed_twice").alias("landed_twice"),
+            F.sum("blank").alias("blank"),
+            F.sum("short").alias("short"),
+            F.sum(repeats).alias("repeated_keys"),
+            F.sum("dropped").alias("dropped"),
+            F.min("min_start").alias("min_start"),
+            F.max("max_start").alias("max_start"),
         )
 
     return one(caregivers_csv, CAREGIVERS).unionByName(one(carelogs_csv, CARELOGS))
