@@ -215,3 +215,23 @@ def test_rejects_table_is_replaced_by_a_second_run(spark, sf001):
         assert reject_invalid_rows_job(spark, sf001, table).count() == want.count() > 0
         kept = spark.read.option("recursiveFileLookup", "true").schema(want.schema).parquet(table)
         assert kept.exceptAll(want).isEmpty() and want.exceptAll(kept).isEmpty()
+
+
+def test_same_rows_counts_copies_and_tells_values_apart(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "a string, b string, t timestamp_ntz")
+
+    at = dt.datetime(2025, 3, 1, 8, 0, 0, 1)
+    table = rows(("x", None, at), ("x", None, at), ("y", "", None))
+    assert etl.same_rows(table, rows(("y", "", None), ("x", None, at), ("x", None, at)))
+    assert not etl.same_rows(table, rows(("x", None, at), ("y", "", None), ("y", "", None)))
+    assert not etl.same_rows(table, rows(("x", "", at), ("x", None, at), ("y", "", None)))
+    assert not etl.same_rows(table, rows(("x", None, EXPORTED), ("x", None, at), ("y", "", None)))
+
+
+def test_new_visits_are_exchanged_once(spark):
+    """Picking the first record of a visit leaves the records where the join with stored visits needs them."""
+    visits = carelog_export(spark, [{"carelog_id": "v1", "caregiver_id": "c1"}])
+    first = cleaning.first_per_key(visits, "carelog_id", ["carelog_id", "documentation"])
+    plan = first.join(visits.select("carelog_id").hint("merge"), "carelog_id", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
