@@ -6,8 +6,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from visitlake.plans import cleaning, etl
+from visitlake.plans import cleaning, etl, loading
 from visitlake.plans.loading import lenient_load, load_strict_from_raw
+from visitlake.plans.maintenance import carelog_upsert_latest
 from visitlake.schema import CAREGIVERS, CARELOGS, export_schema
 from visitlake.session import checkpoint_root
 from visitlake.sources import tables as TB
@@ -235,3 +236,45 @@ def test_new_visits_are_exchanged_once(spark):
     first = cleaning.first_per_key(visits, "carelog_id", ["carelog_id", "documentation"])
     plan = first.join(visits.select("carelog_id").hint("merge"), "carelog_id", "left_anti")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_merging_visits_sends_no_list_of_keys_to_every_task(spark):
+    """Visits of unknown caregivers, or of none, are left out without a broadcast of all caregivers or visits."""
+    folder = fresh(spark, "merge")
+    stored = [("c1", "v1"), ("c1", "v2")]
+    visits = spark.createDataFrame(stored, "caregiver_id string, carelog_id string")
+    visits = visits.select(*[F.col(c) if c in visits.columns else F.lit(None).cast(CARELOGS.schema[c].dataType).alias(c) for c in CARELOGS.names])
+    TB.seed_table(visits, f"{folder}/visits")
+    visits.select("caregiver_id").write.parquet(f"{folder}/caregivers")
+    exports = carelog_export(spark, [
+        {"carelog_id": "v2", "caregiver_id": "c1", "documentation": "earlier"},
+        {"carelog_id": "v2", "caregiver_id": "c1", "documentation": "later"},
+        {"carelog_id": "v3", "caregiver_id": "c9"},
+        {"carelog_id": "v4", "caregiver_id": None},
+    ])
+    merged = carelog_upsert_latest(exports, spark.read.parquet(f"{folder}/caregivers"), TB.read_managed(spark, f"{folder}/visits", CARELOGS.schema))
+    assert sorted((r["carelog_id"], r["documentation"]) for r in merged.collect()) == [("v1", None), ("v2", "later")]
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan and "rightHint=(strategy=merge)" in plan
+
+
+def test_loading_compares_ids_without_a_broadcast(spark, monkeypatch):
+    """However small the stored tables look, their ids are not sent to every task."""
+    plans, write = [], loading.materialize
+
+    def noted(df, *args, **metrics):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, *args, **metrics)
+
+    monkeypatch.setattr(loading, "materialize", noted)
+    for spec, raw in (
+        (CAREGIVERS, caregiver_export(spark, [{"profile_id": "p1", "caregiver_id": "c1"}])),
+        (CARELOGS, carelog_export(spark, [{"carelog_id": "v1", "caregiver_id": "c1"}])),
+    ):
+        target = fresh(spark, spec.name)
+        TB.create_table_if_absent(spark, target, spec.schema)
+        known = spark.createDataFrame([("c1",)], "caregiver_id string")
+        assert lenient_load(spark, spec, raw, target, fresh(spark, "w"), parent_keys=known).added == 1
+    joined = [line for plan in plans for line in plan.splitlines() if "Join " in line]
+    assert len(joined) == 6
+    assert sum("strategy=merge" in line for line in joined) == 5  # all but the join with the few unknown caregivers

@@ -20,15 +20,15 @@ from visitlake.plans.cleaning import (
     missing_schedule,
     typed_export,
 )
-from visitlake.plans.loading import load_strict_from_raw
+from visitlake.plans.loading import load_strict_from_raw, unknown_caregivers
 from visitlake.schema import CAREGIVERS, CARELOGS, EXPORT_META, TableSpec
-from visitlake.session import job, run_folder
+from visitlake.session import job, run_folder, stored
 from visitlake.sources import tables as TB
 
 
 def merge_latest(stored: DataFrame, latest: DataFrame, spec: TableSpec) -> DataFrame:
     """Stored rows without a newer record, plus the newer records (replacing or adding)."""
-    keep = stored.select(*spec.names).join(latest.select(spec.key), spec.key, "left_anti")
+    keep = stored.select(*spec.names).join(latest.select(spec.key).hint("merge"), spec.key, "left_anti")
     return keep.unionByName(latest.select(*spec.names))
 
 
@@ -55,13 +55,15 @@ def caregiver_upsert_latest(caregivers_csv: DataFrame, caregivers: DataFrame) ->
 
 
 def carelog_upsert_latest(carelogs_csv: DataFrame, caregivers: DataFrame, carelogs: DataFrame) -> DataFrame:
-    """Merge visit exports so the latest export of each visit wins."""
-    cleaned = (
-        clean_carelogs(carelogs_csv)
-        .where(F.col("bad_integer") == F.lit(False))
-        .join(caregivers.select("caregiver_id").distinct(), "caregiver_id", "left_semi")
-    )
-    latest = last_per_key(cleaned, "carelog_id", CARELOGS.names + ORDER)
+    """Merge visit exports so the latest export of each visit wins.
+
+    Visits that name no caregiver or an unknown one are ignored. Unknown ids
+    are few, so looking for them spares the tasks a list of all caregivers.
+    """
+    valid = (F.col("bad_integer") == F.lit(False)) & F.col("caregiver_id").isNotNull()
+    cleaned = stored(clean_carelogs(carelogs_csv).where(valid).select(*CARELOGS.names, *EXPORT_META), "cleaned_visits")
+    unknown = stored(unknown_caregivers(cleaned, caregivers), "unknown_caregivers")
+    latest = last_per_key(cleaned.join(unknown, "caregiver_id", "left_anti"), "carelog_id", CARELOGS.names + ORDER)
     return merge_latest(carelogs, latest, CARELOGS)
 
 
